@@ -1,0 +1,18 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over more tasks when the scan yields too few.
+
+    Used before row-multiplying steps (tokenizing, n-gram expansion) so a
+    table stored as one large row group is not expanded by a single task.
+    Inputs that already arrive in enough partitions are left untouched.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
