@@ -12,6 +12,8 @@ hourly form also drops titles that equal a namespace or a suffix.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Namespaces whose pages are not articles: four plain ones, then eight that
@@ -49,24 +51,33 @@ def file_day(log_file: Column) -> Column:
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
+def field(text: Column, n: int, n_fields: Column) -> Column:
+    """The ``n``-th (1-based) single-space-separated field, NULL when there are fewer."""
+    return F.when(n_fields >= n, F.substring_index(F.substring_index(text, " ", n), " ", -1))
+
+
 def parse_lines(df: DataFrame, line: str = "line", log_file: str = "log_file") -> DataFrame:
     """Add the parsed fields of each raw line.
 
     Adds ``stripped``, ``n_fields``, ``project``, ``title``, ``views_text``,
     ``views``, ``bytes`` and ``day``.  Bad rows are kept with NULLs so that
     raw counts stay right; validity is decided by the predicates below.
+
+    Fields are cut with ``substring_index`` and counted from the number of
+    spaces, with no array per row: filters re-derive these expressions at
+    each use, so they are kept cheap.
     """
+    stripped = F.col("stripped")
+    n_fields = F.length(stripped) - F.length(F.replace(stripped, F.lit(" "), F.lit(""))) + 1
     return (
         df.withColumn("stripped", strip_line(F.col(line)))
-        .withColumn("_fields", F.split(F.col("stripped"), " ", -1))
-        .withColumn("n_fields", F.size("_fields"))
-        .withColumn("project", F.get("_fields", 0))
-        .withColumn("title", F.get("_fields", 1))
-        .withColumn("views_text", F.get("_fields", 2))
+        .withColumn("n_fields", n_fields.cast("int"))
+        .withColumn("project", field(stripped, 1, F.col("n_fields")))
+        .withColumn("title", field(stripped, 2, F.col("n_fields")))
+        .withColumn("views_text", field(stripped, 3, F.col("n_fields")))
         .withColumn("views", to_bigint(F.col("views_text")))
-        .withColumn("bytes", to_bigint(F.get("_fields", 3)))
+        .withColumn("bytes", to_bigint(field(stripped, 4, F.col("n_fields"))))
         .withColumn("day", file_day(F.col(log_file)))
-        .drop("_fields")
     )
 
 
@@ -126,12 +137,25 @@ def is_boilerplate(title: Column, titles=BOILERPLATE_TITLES) -> Column:
     return title.isin(list(titles))
 
 
+def excluded_title_pattern(match_bare: bool = False) -> str:
+    """One anchored regular expression matching every title the article rule excludes.
+
+    Built from the lists above; equivalent to the OR of ``in_namespace``,
+    ``has_suffix``, ``starts_lowercase`` and ``is_boilerplate``.  A single
+    pattern keeps the title expression evaluated once per row, where
+    separate predicates would each re-derive it inside the filter.
+    """
+    alts = [
+        "(?:%s):.*" % "|".join(map(re.escape, NAMESPACES)),
+        r".*\.(?:%s)" % "|".join(map(re.escape, SUFFIXES)),
+        "[a-z].*",
+        "|".join(map(re.escape, BOILERPLATE_TITLES)),
+    ]
+    if match_bare:
+        alts.append("|".join(map(re.escape, NAMESPACES + SUFFIXES)))
+    return "(?s)^(?:%s)$" % "|".join(alts)
+
+
 def is_article(project: Column, title: Column, match_bare: bool = False) -> Column:
     """The article rule: an ``en`` row whose title is in no excluded class."""
-    return (
-        in_project(project)
-        & ~in_namespace(title, match_bare=match_bare)
-        & ~has_suffix(title, match_bare=match_bare)
-        & ~starts_lowercase(title)
-        & ~is_boilerplate(title)
-    )
+    return in_project(project) & ~title.rlike(excluded_title_pattern(match_bare))

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over more tasks when the scan yields too few.
+    """Spread the rows over more tasks when the scan yields too few.
 
-    Used before row-multiplying steps (tokenizing, n-gram expansion) so a
-    table stored as one large row group is not expanded by a single task.
-    Inputs that already arrive in enough partitions are left untouched.
+    A table stored as one large Parquet row group is read by a single task,
+    and Catalyst pushes filters below a plain ``repartition``, so parsing
+    and filtering would still run in that one task.  Such an input is
+    round-robined and checkpointed to the shared checkpoint folder, which
+    fixes the spread and keeps the work above it parallel.  Inputs that
+    already arrive in enough partitions (every large table) are returned
+    untouched, so their filters stay in the scan, before any shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target).checkpoint(eager=True)
     return df

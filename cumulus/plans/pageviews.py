@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.functions import pagecounts as pc
 from cumulus.operators.heavy_hitters import frequent_items
+from cumulus.operators.partitions import spread
 from cumulus.operators.ranking import rank_within, top_k_per_group
 from cumulus.session import work_path
 from cumulus.sources.tables import read_table
@@ -35,7 +36,13 @@ FILM_MARKER = "(film)"
 # ---------------------------------------------------------------- building blocks
 
 def parsed_log(page_log: DataFrame) -> DataFrame:
-    """Raw lines with their parsed fields and file date."""
+    """Raw lines with their parsed fields and file date.
+
+    A log stored in fewer partitions than there are cores is spread first,
+    so parsing is not left to one or two tasks.
+    """
+    if not page_log.isStreaming:
+        page_log = spread(page_log)
     return pc.parse_lines(page_log)
 
 
