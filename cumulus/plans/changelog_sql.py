@@ -1,15 +1,15 @@
 """DuckDB statements that state what the operation-log queries return."""
 
 KV_LATEST_VALUES_SQL = r"""
-SELECT k, arg_max(v, seq) AS v, max(seq) AS seq FROM kv_ops WHERE op = 'put' GROUP BY k
+SELECT k, arg_max_null(v, seq) AS v, max(seq) AS seq FROM kv_ops WHERE op = 'put' GROUP BY k
 """
 
 KV_SNAPSHOT_AS_OF_SQL = r"""
-SELECT k, arg_max(v, seq) AS v, max(seq) AS seq FROM kv_ops
+SELECT k, arg_max_null(v, seq) AS v, max(seq) AS seq FROM kv_ops
 WHERE op = 'put' AND ts <= TIMESTAMPTZ '2024-11-15 00:00:00+00' GROUP BY k
 """
 
 KV_RESOLVE_READS_SQL = r"""
-SELECT g.seq, g.k, (SELECT arg_max(p.v, p.seq) FROM kv_ops p WHERE p.op = 'put' AND p.k = g.k AND p.seq < g.seq) AS v
+SELECT g.seq, g.k, (SELECT arg_max_null(p.v, p.seq) FROM kv_ops p WHERE p.op = 'put' AND p.k = g.k AND p.seq < g.seq) AS v
 FROM kv_ops g WHERE g.op = 'get'
 """
