@@ -15,6 +15,8 @@ a sort-merge join with skew splitting when it is not.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cumulus.operators.ranking import nth_row
@@ -219,9 +221,16 @@ def songs_duration_layout(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(out).select(*SONG_COLUMNS)
 
 
-def sales_bucketed_layout(spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
-    """Save sales bucketed by track id and sorted by sale date; returns the saved table."""
+def sales_bucketed_layout(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 16, table: str | None = None
+) -> DataFrame:
+    """Save sales bucketed by track id and sorted by sale date; returns the saved table.
+
+    The table is external: its files live in ``out_dir`` (by default a new
+    folder below the shared checkpoint folder), and it is registered in the
+    session catalog as ``table`` (by default a new unique name).
+    """
     out = out_dir or work_path(spark, "sales_bucketed")
-    table = "sales_by_track_" + out.rstrip("/").rsplit("-", 1)[-1]
+    table = table or "sales_by_track_" + uuid.uuid4().hex[:12]
     writers.write_bucketed(_sales(spark, base_dir), table, out, "track_id", ["sale_date"], buckets)
     return spark.table(table).select(*SALES_COLUMNS)
