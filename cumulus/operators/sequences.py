@@ -44,7 +44,12 @@ def previous_values(
     """Add ``out_col``: the ``value`` of up to ``n`` earlier rows of the entity, oldest first."""
     keys = [*entity, bucket]
     in_bucket = Window.partitionBy(*keys).orderBy(*_cols(order))
-    rows = df.withColumn("_prev_in", F.collect_list(value).over(in_bucket.rowsBetween(-n, -1)))
+    # values are wrapped in a struct because collect_list skips NULLs
+    rows = df.withColumn(
+        "_prev_in",
+        F.transform(F.collect_list(F.struct(F.col(value).alias("_v"))).over(in_bucket.rowsBetween(-n, -1)),
+                    lambda e: e["_v"]),
+    )
 
     latest_first = Window.partitionBy(*keys).orderBy(*[c.desc() for c in _cols(order)])
     tail = (
