@@ -29,6 +29,16 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "detail_records")
 
 
+def key_range(records: DataFrame, key: str, lo: int, hi: int) -> DataFrame:
+    """Rows of ``records`` with ``lo <= key <= hi``.
+
+    A plain range predicate, so it reaches the Parquet scan; on a table
+    written range-ordered by ``key`` (``detail_records_key_layout``), files
+    and row groups outside the range are skipped by their statistics.
+    """
+    return records.where(F.col(key).between(lo, hi))
+
+
 def key_detail_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each /detail request with the record of its key (NULL when absent)."""
     reqs = _requests(spark, base_dir, "/detail").select("request_id", "item_key")

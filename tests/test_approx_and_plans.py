@@ -181,3 +181,47 @@ def test_article_dump_reader(spark, scratch):
         handle.write("1\tCloud\tx\t<p>cloud</p>\n2\tRain\tx\train\n")
     docs = read_articles(spark, path).collect()
     assert sorted((d.title, d.body) for d in docs) == [("Cloud", "<p>cloud</p>"), ("Rain", "rain")]
+
+
+def test_star_aggregate_matches_statement(spark, sf0001):
+    from cumulus.operators.star import star_aggregate
+    from tests.oracle import assert_same_rows
+
+    def t(name):
+        return spark.read.parquet(f"{sf0001}/{name}.parquet")
+
+    orders = t("orders").withColumnRenamed("o_orderkey", "l_orderkey").withColumnRenamed("o_custkey", "c_custkey")
+    customer = t("customer").withColumnRenamed("c_nationkey", "n_nationkey")
+    nation = t("nation").withColumnRenamed("n_regionkey", "r_regionkey")
+    result = star_aggregate(
+        t("lineitem"),
+        [(orders, "l_orderkey"), (customer, "c_custkey"), (nation, "n_nationkey"), (t("region"), "r_regionkey")],
+        ["r_name", "n_name"],
+        [F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
+         F.count(F.lit(1)).alias("lines")],
+        where=F.col("l_shipdate") >= F.lit("1995-01-01").cast("date"),
+    )
+    assert_same_rows(result, """
+        SELECT r_name, n_name, sum(l_extendedprice * (1 - l_discount)) AS revenue, count(*) AS lines
+        FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+        JOIN nation ON c_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
+        WHERE l_shipdate >= DATE '1995-01-01' GROUP BY r_name, n_name""", sf0001)
+
+
+def test_key_range_reaches_the_scan(spark, sf001, scratch):
+    out = os.path.join(scratch, "records")
+    lookups.detail_records_key_layout(spark, sf001, out_dir=out)
+    df = lookups.key_range(spark.read.parquet(out), "record_key", 100, 140)
+    assert "PushedFilters: [IsNotNull(record_key), GreaterThanOrEqual(record_key,100)" in _plan(df)
+    assert {r.record_key for r in df.collect()} <= set(range(100, 141))
+
+
+def test_model_rows_round_trip(spark, sf0001, scratch):
+    model = ngrams.next_word_model(spark, sf0001)
+    path = os.path.join(scratch, "model")
+    ngrams.write_model(model, path)
+    stored = {r.phrase: r.words for r in spark.read.parquet(path).collect()}
+    expected = {}
+    for r in model.collect():
+        expected.setdefault(r.phrase, {})[r.word] = r.probability
+    assert stored == expected and all(len(w) <= 5 for w in stored.values())
