@@ -225,3 +225,13 @@ def test_reads_see_latest_earlier_put(spark, scratch):
     assert reads == {1: None, 4: "1", 7: "2", 10: ""}
     latest = {r.k: (r.v, r.seq) for r in changelog.kv_latest_values(spark, folder).collect()}
     assert latest == {"a": ("2", 6), "b": ("", 9)}
+
+
+
+def test_term_frequency_counts_inside_rows(spark):
+    from cumulus.plans.tfidf import term_frequency
+
+    df = spark.createDataFrame([(1, ["b", "a", "b", "c", "b"]), (2, []), (3, ["x"]), (4, ["y", "y"])],
+                               "doc_id int, terms array<string>")
+    got = sorted(tuple(r) for r in term_frequency(df).collect())
+    assert got == [("a", 1, 1), ("b", 1, 3), ("c", 1, 1), ("x", 3, 1), ("y", 4, 2)]
