@@ -45,20 +45,21 @@ def kv_snapshot_as_of(spark: SparkSession, base_dir: str, at: dt.datetime = SNAP
     return latest_values(ops)
 
 
-def resolve_reads(ops: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+def resolve_reads(ops: DataFrame, seq_bucket: int = SEQ_BUCKET, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(seq, k, v)`` for every get: the value of the latest earlier put on its key.
 
     Each key's operations are cut into ranges of ``seq_bucket`` sequence
     numbers; the last put of earlier ranges is carried in, so a key with a
-    large share of all operations is still spread over many tasks.
+    large share of all operations is still spread over many tasks.  Columns
+    named in ``keep`` are carried through after ``v``.
     """
     marked = ops.select(
-        "seq", "k", "op",
+        "seq", "k", "op", *keep,
         F.when(F.col("op") == "put", F.struct(F.col("v").alias("v"))).alias("_put"),
         F.floor(F.col("seq") / F.lit(seq_bucket)).alias("_bucket"),
     )
     resolved = last_non_null(marked, ["k"], ["seq"], "_bucket", "_put", "_seen", include_current=False)
-    return resolved.where(F.col("op") == "get").select("seq", "k", F.col("_seen.v").alias("v"))
+    return resolved.where(F.col("op") == "get").select("seq", "k", F.col("_seen.v").alias("v"), *keep)
 
 
 def kv_resolve_reads(spark: SparkSession, base_dir: str) -> DataFrame:

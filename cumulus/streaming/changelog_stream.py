@@ -41,29 +41,39 @@ def stream_kv_resolve_reads(spark: SparkSession, base_dir: str, out_dir: str | N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Resolve gets in seq order per key, re-resolving a key's later gets when an earlier op arrives late.
 
-    Each micro-batch merges its operations into a keyed operation table.  For
+    Each micro-batch merges its operations into an operation table.  For
     every key it touches, the gets from its smallest new seq onward are
     resolved again, seeded with the last stored put before that seq, and
     replace the stored reads.
+
+    Both tables are partitioned by the day of the operation.  ``seq`` rises
+    with ``ts``, so a micro-batch of mostly current operations rewrites only
+    the latest days of either table, and re-resolution reads only the days
+    from the batch's earliest operation onward (plus the puts before it that
+    seed each touched key).
     """
     out = job_folder(spark, "stream_kv_resolve_reads", out_dir)
     ops_table, reads_table = f"{out}/ops", f"{out}/reads"
+    cols = ["seq", "ts", "k", "op", "v"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["seq"]).withColumn("bucket", key_bucket("k", KEY_BUCKETS)).persist()
-        upsert(new, ops_table, ["seq"], "bucket")
+        new = batch.dropDuplicates(["seq"]).withColumn("day", F.to_date("ts")).persist()
+        upsert(new, ops_table, ["seq"], "day")
         start = new.groupBy("k").agg(F.min("seq").alias("_s0"))
-        history = new.sparkSession.read.parquet(ops_table).join(start, "k")
-        redo = history.where(F.col("seq") >= F.col("_s0"))
+        first_day = new.agg(F.min("day")).first()[0]
+        stored = new.sparkSession.read.parquet(ops_table)
+        recent = stored if first_day is None else stored.where((F.col("day") >= F.lit(first_day)) | F.col("day").isNull())
+        redo = recent.join(start, "k").where(F.col("seq") >= F.col("_s0"))
         seed = (
-            history.where((F.col("seq") < F.col("_s0")) & (F.col("op") == "put"))
+            stored.where(F.col("op") == "put")
+            .join(start, "k")
+            .where(F.col("seq") < F.col("_s0"))
             .groupBy("k")
-            .agg(F.max_by(F.struct("seq", "ts", "op", "v"), "seq").alias("_p"))
-            .select("k", "_p.*")
+            .agg(F.max_by(F.struct(*cols, "day"), "seq").alias("_p"))
+            .select("_p.*")
         )
-        cols = ["seq", "ts", "k", "op", "v"]
-        reads = resolve_reads(redo.select(*cols).unionByName(seed.select(*cols)))
-        upsert(reads.withColumn("bucket", key_bucket("k", KEY_BUCKETS)), reads_table, ["seq"], "bucket")
+        reads = resolve_reads(redo.select(*cols, "day").unionByName(seed), keep=("day",))
+        upsert(reads, reads_table, ["seq"], "day")
         new.unpersist()
 
     run_available(_valid_ops(spark, base_dir, max_files_per_trigger).writeStream.foreachBatch(merge),

@@ -57,7 +57,10 @@ def upsert(
     if existing is None:
         merged = updates
     else:
-        current = existing.where(F.col(partition_col).isin(touched)).select(*updates.columns)
+        in_touched = F.col(partition_col).isin([t for t in touched if t is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(partition_col).isNull()
+        current = existing.where(in_touched).select(*updates.columns)
         if prefer is None:
             merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
         else:
