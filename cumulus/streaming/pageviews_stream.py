@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.plans import pageviews
-from cumulus.sources import writers
 from cumulus.streaming.runner import job_folder, read_stream, run_available
 from cumulus.streaming.sinks import read_table_or_empty, upsert
 
@@ -15,23 +14,33 @@ def stream_page_log_parse(
 ) -> DataFrame:
     """Parse page-log lines as they arrive into a typed table partitioned by day and a quarantine table.
 
-    Both sinks are file sinks with their own checkpoints, so a stop and
-    restart neither loses nor duplicates rows.  Returns the typed table.
+    Each micro-batch is parsed once and written to both tables under its own
+    ``batch`` partition with dynamic partition overwrite, so a micro-batch
+    replayed after a restart replaces exactly what it wrote before: nothing
+    is lost or duplicated.  Returns the typed table.
     """
     out = job_folder(spark, "stream_page_log_parse", out_dir)
+    typed_path, quarantine_path = f"{out}/typed", f"{out}/quarantine"
     lines = read_stream(spark, base_dir, "page_log", max_files_per_trigger)
     checked = pageviews.with_reject_reason(pageviews.parsed_log(lines))
-    typed = checked.where(F.col("reason").isNull()).select("log_file", "day", "project", "title", "views", "bytes")
-    quarantine = checked.where(F.col("reason").isNotNull()).select("log_file", "line", "reason")
-    run_available(
-        typed.writeStream.format("parquet").option("path", f"{out}/typed").partitionBy("day").outputMode("append"),
-        f"{out}/_checkpoints/typed",
-    )
-    run_available(
-        quarantine.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
-        f"{out}/_checkpoints/quarantine",
-    )
-    return writers.read_partitioned(spark, f"{out}/typed", typed.schema)
+    typed_cols = ["log_file", "day", "project", "title", "views", "bytes"]
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("batch", F.lit(batch_id)).persist()
+        typed = batch.where(F.col("reason").isNull()).select(*typed_cols, "batch")
+        quarantine = batch.where(F.col("reason").isNotNull()).select("log_file", "line", "reason", "batch")
+        for frame, path, parts in ((typed, typed_path, ["batch", "day"]), (quarantine, quarantine_path, ["batch"])):
+            frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+        batch.unpersist()
+
+    run_available(checked.writeStream.foreachBatch(write_both), f"{out}/_checkpoints/parse")
+    schema = checked.select(*typed_cols).schema
+    return read_table_or_empty(spark, typed_path, schema)
+
+
+def stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected lines written by ``stream_page_log_parse`` into ``out_dir``."""
+    return read_table_or_empty(spark, f"{out_dir}/quarantine", "log_file string, line string, reason string")
 
 
 def stream_daily_article_views(

@@ -56,10 +56,25 @@ def _period_stats_batch(spark, base):
     )
 
 
+def _forget_last_commit(job_dir):
+    """Drop the newest commit marker of every checkpoint, as if the job died after its sink write.
+
+    The next run then replays that micro-batch into sinks that already hold its rows.
+    """
+    checkpoints = os.path.join(job_dir, "_checkpoints")
+    for name in os.listdir(checkpoints):
+        commits = os.path.join(checkpoints, name, "commits")
+        done = sorted((int(f) for f in os.listdir(commits) if f.isdigit()), reverse=True)
+        assert done
+        for marker in (str(done[0]), f".{done[0]}.crc"):
+            if os.path.exists(os.path.join(commits, marker)):
+                os.remove(os.path.join(commits, marker))
+
+
 @pytest.mark.parametrize(
     "table,index", [(t, i) for t, jobs in CASES.items() for i in range(len(jobs))],
 )
-def test_stream_matches_batch_after_restart(spark, sf0001, scratch, table, index):
+def test_stream_matches_batch_after_restart_and_replay(spark, sf0001, scratch, table, index):
     stream_job, batch_job = CASES[table][index]
     staging = os.path.join(scratch, "staging")
     base = os.path.join(scratch, "data")
@@ -72,6 +87,7 @@ def test_stream_matches_batch_after_restart(spark, sf0001, scratch, table, index
     for path in files[:2]:
         os.link(path, os.path.join(table_dir, os.path.basename(path)))
     stream_job(spark, base, out_dir=out, max_files_per_trigger=1)
+    _forget_last_commit(out)
     for path in files[2:]:
         os.link(path, os.path.join(table_dir, os.path.basename(path)))
     result = stream_job(spark, base, out_dir=out, max_files_per_trigger=1)
