@@ -120,17 +120,37 @@ def page_log_parse_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame
     return typed, quarantine
 
 
+TYPED_COLUMNS = ["log_file", "day", "project", "title", "views", "bytes"]
+QUARANTINE_COLUMNS = ["log_file", "line", "reason"]
+
+
 def page_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse raw lines into typed rows, writing the typed table partitioned by day and a quarantine table.
+    """Parse raw lines into typed rows and quarantined lines, written as one table in one pass.
 
-    Every input row lands in exactly one of the two tables.  Returns the
-    typed table as written.
+    The table is partitioned by ``status`` (``typed`` or ``quarantine``) and,
+    for typed rows, by ``day``; each line is parsed once and lands in exactly
+    one side.  Returns the typed side as written; ``page_log_quarantine``
+    reads the other.
     """
     out = out_dir or work_path(spark, "page_log_parse")
-    typed, quarantine = page_log_parse_frames(spark, base_dir)
-    writers.write_partitioned(typed, f"{out}/typed", "day")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return writers.read_partitioned(spark, f"{out}/typed", typed.schema)
+    checked = with_reject_reason(parsed_log(read_table(spark, base_dir, "page_log")))
+    ok = F.col("reason").isNull()
+    rows = checked.select(
+        F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("status"),
+        "log_file",
+        *[F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS if c != "log_file"],
+        *[F.when(~ok, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS if c != "log_file"],
+    )
+    rows.write.mode("overwrite").partitionBy("status", "day").parquet(out)
+    typed_schema = checked.select(*TYPED_COLUMNS).schema
+    return spark.read.parquet(out).where(F.col("status") == "typed").select(
+        *[F.col(f.name).cast(f.dataType) for f in typed_schema.fields]
+    )
+
+
+def page_log_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(log_file, line, reason)`` of the lines ``page_log_parse`` rejected into ``out_dir``."""
+    return spark.read.parquet(out_dir).where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def daily_article_views_frame(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -146,11 +146,16 @@ def test_bucketed_sales_join_without_shuffle(spark, sf001, scratch):
 
 
 def test_page_log_parse_keeps_every_row(spark, sf0001, scratch):
-    typed = pageviews.page_log_parse(spark, sf0001, out_dir=os.path.join(scratch, "parsed"))
-    quarantine = spark.read.parquet(os.path.join(scratch, "parsed", "quarantine"))
+    out = os.path.join(scratch, "parsed")
+    typed = pageviews.page_log_parse(spark, sf0001, out_dir=out)
+    quarantine = pageviews.page_log_quarantine(spark, out)
     total = spark.read.parquet(f"{sf0001}/page_log.parquet").count()
     assert typed.count() + quarantine.count() == total
-    assert os.path.isdir(os.path.join(scratch, "parsed", "typed", "day=2024-11-01"))
+    assert quarantine.where("line IS NULL OR reason IS NULL").count() == 0
+    assert os.path.isdir(os.path.join(out, "status=typed", "day=2024-11-01"))
+    want_typed, want_quarantine = pageviews.page_log_parse_frames(spark, sf0001)
+    assert typed.exceptAll(want_typed).count() == 0 and want_typed.exceptAll(typed).count() == 0
+    assert quarantine.exceptAll(want_quarantine).count() == 0 and want_quarantine.exceptAll(quarantine).count() == 0
 
 
 @pytest.mark.parametrize("day", [dt.date(2024, 11, 1)])
