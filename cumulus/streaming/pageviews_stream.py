@@ -1,9 +1,10 @@
-"""Page-view logs on a stream: parsing with quarantine, and a maintained daily-views table."""
+"""Page-view logs on a stream: parsing with quarantine, a maintained daily-views table and per-file rankings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cumulus.operators.ranking import rank_within
 from cumulus.plans import pageviews
 from cumulus.streaming.runner import job_folder, read_stream, run_available
 from cumulus.streaming.sinks import read_table_or_empty, upsert
@@ -67,3 +68,45 @@ def stream_daily_article_views(
     run_available(totals.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/daily")
     return read_table_or_empty(spark, table, totals.schema)
 
+
+
+def stream_hourly_article_ranking(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep each hourly file's ranked article list current as its lines arrive.
+
+    A file's lines may arrive over several micro-batches.  Each micro-batch
+    merges its kept lines (one per distinct stripped line of a file) into a
+    table partitioned by the file's day, ranks again every file of the days
+    it touched, and replaces those days in the ranking table.  Both steps
+    are deterministic, so a replayed micro-batch writes the same rows again.
+    Returns ``(log_file, title, views, pos)`` like the batch ranking.
+    """
+    out = job_folder(spark, "stream_hourly_article_ranking", out_dir)
+    lines_table, ranking_table = f"{out}/lines", f"{out}/ranking"
+    kept = pageviews.hourly_rows(read_stream(spark, base_dir, "page_log", max_files_per_trigger)).where("kept")
+    kept = kept.select("log_file", "stripped", "title", "views", "day")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["log_file", "stripped"]).persist()
+        touched = [r[0] for r in new.select("day").distinct().collect()]
+        upsert(new, lines_table, ["log_file", "stripped"], "day")
+        new.unpersist()
+        if not touched:
+            return
+        in_touched = F.col("day").isin([t for t in touched if t is not None])
+        if None in touched:
+            in_touched = in_touched | F.col("day").isNull()
+        stored = spark.read.parquet(lines_table).where(in_touched)
+        ranked = rank_within(stored, ["log_file"], ["views", "title", "stripped"], rank_col="pos")
+        (
+            ranked.select("log_file", "title", "views", "pos", "day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(ranking_table)
+        )
+
+    run_available(kept.writeStream.foreachBatch(merge), f"{out}/_checkpoints/lines")
+    ranking = read_table_or_empty(spark, ranking_table, "log_file string, title string, views bigint, pos bigint")
+    return ranking.select("log_file", "title", "views", "pos")

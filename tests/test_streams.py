@@ -16,6 +16,7 @@ CASES = {
     "page_log": [
         (pageviews_stream.stream_page_log_parse, lambda s, b: pageviews.page_log_parse_frames(s, b)[0]),
         (pageviews_stream.stream_daily_article_views, pageviews.daily_article_views_frame),
+        (pageviews_stream.stream_hourly_article_ranking, pageviews.hourly_article_ranking),
     ],
     "api_requests": [(requests_stream.stream_request_rate_by_route, lookups.request_rate_by_route)],
     "kv_ops": [
