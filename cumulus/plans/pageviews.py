@@ -142,15 +142,13 @@ def page_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         *[F.when(~ok, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS if c != "log_file"],
     )
     rows.write.mode("overwrite").partitionBy("status", "day").parquet(out)
-    typed_schema = checked.select(*TYPED_COLUMNS).schema
-    return spark.read.parquet(out).where(F.col("status") == "typed").select(
-        *[F.col(f.name).cast(f.dataType) for f in typed_schema.fields]
-    )
+    return spark.read.schema(rows.schema).parquet(out).where(F.col("status") == "typed").select(*TYPED_COLUMNS)
 
 
 def page_log_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(log_file, line, reason)`` of the lines ``page_log_parse`` rejected into ``out_dir``."""
-    return spark.read.parquet(out_dir).where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
+    schema = "status string, log_file string, line string, reason string"
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def daily_article_views_frame(spark: SparkSession, base_dir: str) -> DataFrame:

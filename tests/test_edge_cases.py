@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +236,12 @@ def test_term_frequency_counts_inside_rows(spark):
                                "doc_id int, terms array<string>")
     got = sorted(tuple(r) for r in term_frequency(df).collect())
     assert got == [("a", 1, 1), ("b", 1, 3), ("c", 1, 1), ("x", 3, 1), ("y", 4, 2)]
+
+
+def test_page_log_parse_of_an_empty_log(spark, sf0001, scratch):
+    data = os.path.join(scratch, "empty")
+    spark.read.parquet(f"{sf0001}/page_log.parquet").limit(0).write.parquet(os.path.join(data, "page_log.parquet"))
+    out = os.path.join(scratch, "parsed")
+    typed = pageviews.page_log_parse(spark, data, out_dir=out)
+    assert typed.columns == ["log_file", "day", "project", "title", "views", "bytes"]
+    assert typed.count() == 0 and pageviews.page_log_quarantine(spark, out).count() == 0
