@@ -46,28 +46,42 @@ def stream_kv_resolve_reads(spark: SparkSession, base_dir: str, out_dir: str | N
     resolved again, seeded with the last stored put before that seq, and
     replace the stored reads.
 
-    Both tables are partitioned by the day of the operation.  ``seq`` rises
+    All tables are partitioned by the day of the operation.  ``seq`` rises
     with ``ts``, so a micro-batch of mostly current operations rewrites only
-    the latest days of either table, and re-resolution reads only the days
-    from the batch's earliest operation onward (plus the puts before it that
-    seed each touched key).
+    the latest days, and re-resolution reads only the days from the batch's
+    earliest operation onward.  A key's seed (its last put before the
+    re-resolved range) is either among those days or in a small table of
+    each key's last put per day, so no micro-batch reads the whole history.
     """
     out = job_folder(spark, "stream_kv_resolve_reads", out_dir)
-    ops_table, reads_table = f"{out}/ops", f"{out}/reads"
+    ops_table, reads_table, day_puts_table = f"{out}/ops", f"{out}/reads", f"{out}/day_puts"
     cols = ["seq", "ts", "k", "op", "v"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["seq"]).withColumn("day", F.to_date("ts")).persist()
         upsert(new, ops_table, ["seq"], "day")
-        start = new.groupBy("k").agg(F.min("seq").alias("_s0"))
+        day_puts = (
+            new.where(F.col("op") == "put")
+            .groupBy("k", "day")
+            .agg(F.max_by(F.struct(*cols), "seq").alias("_p"))
+            .select("_p.*", "day")
+        )
+        upsert(day_puts, day_puts_table, ["k", "day"], "day", prefer="seq")
+        start = new.groupBy("k").agg(F.min("seq").alias("_s0"), F.min_by("day", "seq").alias("_d0"))
         first_day = new.agg(F.min("day")).first()[0]
         stored = new.sparkSession.read.parquet(ops_table)
         recent = stored if first_day is None else stored.where((F.col("day") >= F.lit(first_day)) | F.col("day").isNull())
         redo = recent.join(start, "k").where(F.col("seq") >= F.col("_s0"))
-        seed = (
-            stored.where(F.col("op") == "put")
+        # puts before the range: earlier days from the per-day table, the rest from the recent days
+        earlier_days = (
+            new.sparkSession.read.parquet(day_puts_table)
             .join(start, "k")
-            .where(F.col("seq") < F.col("_s0"))
+            .where((F.col("day") < F.col("_d0")) & (F.col("seq") < F.col("_s0")))
+        )
+        same_days = recent.where(F.col("op") == "put").join(start, "k").where(F.col("seq") < F.col("_s0"))
+        seed = (
+            earlier_days.select(*cols, "day")
+            .unionByName(same_days.select(*cols, "day"))
             .groupBy("k")
             .agg(F.max_by(F.struct(*cols, "day"), "seq").alias("_p"))
             .select("_p.*")
