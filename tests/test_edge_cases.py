@@ -245,3 +245,13 @@ def test_page_log_parse_of_an_empty_log(spark, sf0001, scratch):
     typed = pageviews.page_log_parse(spark, data, out_dir=out)
     assert typed.columns == ["log_file", "day", "project", "title", "views", "bytes"]
     assert typed.count() == 0 and pageviews.page_log_quarantine(spark, out).count() == 0
+
+
+def test_run_counts_keep_null_entries_apart(spark):
+    from cumulus.functions.text import run_counts, term_runs
+
+    df = spark.createDataFrame([(["b", None, "a", None, "b"],)], "t array<string>")
+    sorted_df = df.select(F.array_sort("t").alias("s"))
+    runs = sorted_df.select("s", term_runs(F.col("s")).alias("r"))
+    got = sorted(((e.term or ""), e.tf) for e in runs.select(run_counts(F.col("s"), F.col("r")).alias("c")).first().c)
+    assert got == [("", 2), ("a", 1), ("b", 2)]
