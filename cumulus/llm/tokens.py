@@ -134,7 +134,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int =
         while first < len(ends):
             before = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
-            yield batch.slice(first, last - first)
+            # copied, as some Arrow functions read slices wrongly
+            yield batch.take(pa.array(np.arange(first, last)))
             first = last
 
 
