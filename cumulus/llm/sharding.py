@@ -36,17 +36,19 @@ def propagate_labels(links: DataFrame, capacity: int, shards: int = SHARDS, roun
     """
     ends = links.where("a != b").select("a", "b")
     edges = ends.union(ends.select("b", "a")).distinct().checkpoint()
-    labels = edges.select("a").distinct().select(F.col("a").alias("doc_id"), F.pmod(F.xxhash64("a"), F.lit(shards)).cast("int").alias("label"))
+    labels = edges.groupBy("a").agg(F.min("b").alias("b")).select(
+        F.col("a").alias("doc_id"), F.pmod(F.xxhash64("a"), F.lit(shards)).cast("int").alias("label"), F.least("a", "b").alias("near")
+    )
     quiet = 0
     for turn in range(rounds):
-        around = edges.join(labels.toDF("a", "own"), "a").join(labels.toDF("b", "label"), "b")
-        counts = around.groupBy("a", "own", "label").agg(F.count(F.lit(1)).alias("n"))
-        best = counts.groupBy("a", "own").agg(
+        around = edges.join(labels.toDF("a", "own", "near"), "a").join(labels.select(F.col("doc_id").alias("b"), "label"), "b")
+        counts = around.groupBy("a", "own", "near", "label").agg(F.count(F.lit(1)).alias("n"))
+        best = counts.groupBy("a", "own", "near").agg(
             F.max(F.struct("n", F.col("label").alias("wish"))).alias("best"), F.max(F.when(F.col("label") == F.col("own"), F.col("n"))).alias("here")
         )
         onward = F.col("best.wish") > F.col("own") if turn % 2 else F.col("best.wish") < F.col("own")
         wish = F.when(onward & (F.col("best.n") > F.coalesce("here", F.lit(0))), F.col("best.wish"))
-        asked = best.select(F.col("a").alias("doc_id"), "own", wish.alias("wish")).checkpoint()
+        asked = best.select(F.col("a").alias("doc_id"), "own", "near", wish.alias("wish")).checkpoint()
         # at most shards * (shards + 1) rows
         load, demand = [0] * shards, [0] * shards
         for own, to, n in asked.groupBy("own", "wish").count().collect():
@@ -55,12 +57,11 @@ def propagate_labels(links: DataFrame, capacity: int, shards: int = SHARDS, roun
                 demand[to] += n
         admitted = [min(1.0, max(0, capacity - load[s]) / demand[s]) if demand[s] else 0.0 for s in range(shards)]
         luck = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        labels = asked.select("doc_id", F.when(luck < _lookup(admitted, F.col("wish")), F.col("wish")).otherwise(F.col("own")).alias("label"))
+        labels = asked.select("doc_id", F.when(luck < _lookup(admitted, F.col("wish")), F.col("wish")).otherwise(F.col("own")).alias("label"), "near")
         quiet = 0 if any(demand) else quiet + 1
         if quiet == 2:
             break
-    near = edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("doc_id"), F.least("a", "b").alias("near"))
-    return labels.join(near, "doc_id")
+    return labels
 
 
 def shard_documents(docs: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -19,7 +19,7 @@ def check(rows, shards):
 
 def test_groups_stay_together_in_even_shards(spark):
     rng = random.Random(1)
-    groups = [rng.choice([1, 1, 1, 1, 2, 3, 7, 40]) for _ in range(250)]
+    groups = [rng.choice([1] * 60 + [2, 3, 7, 40]) for _ in range(900)]
     ids = iter(rng.sample(range(10**6), sum(groups)))
     groups = [[next(ids) for _ in range(n)] for n in groups]
     links = [(g[0], i) for g in groups for i in g[1:]]
@@ -28,7 +28,7 @@ def test_groups_stay_together_in_even_shards(spark):
     check(out, 8)
     shard = {r.doc_id: r.shard for r in out}
     cut = sum(shard[a] != shard[b] for a, b in links)
-    assert cut <= 0.05 * len(links)
+    assert len(links) > 300 and cut <= 0.05 * len(links)
 
 
 def test_a_group_larger_than_a_shard_is_split(spark):
