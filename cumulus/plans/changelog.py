@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.operators.sequences import last_non_null
+from cumulus.session import work_path
 from cumulus.sources.tables import read_table
+from cumulus.streaming.sinks import StreamTable
 
 SNAPSHOT_AT = dt.datetime(2024, 11, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 SEQ_BUCKET = 1 << 16
@@ -35,8 +37,15 @@ def latest_values(ops: DataFrame) -> DataFrame:
     return best.select("k", F.col("_b.v").alias("v"), F.col("_b.seq").alias("seq"))
 
 
-def kv_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_values(operations(spark, base_dir))
+def kv_latest_values(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each key's current value, merged into the keyed table in ``out_dir``.
+
+    Values of earlier runs stay unless the log has a later put on their key.
+    """
+    out = out_dir or work_path(spark, "kv_latest_values")
+    table = StreamTable(spark, out, "k string, v string, seq bigint", ("k",), newest="seq")
+    table.add(latest_values(operations(spark, base_dir)), table.next_batch())
+    return table.rows()
 
 
 def kv_snapshot_as_of(spark: SparkSession, base_dir: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:

@@ -1,15 +1,11 @@
 """Metric rollups, alarms and health states maintained on the metric stream.
 
 Readings are de-duplicated on (instance_id, metric, ts) in the checkpointed
-state store.  Per-period sums and counts are stateful update-mode
-aggregations: each micro-batch emits the current totals of the periods it
-changed, and those totals replace the stored rows of a keyed table
-partitioned by day.  Late rows are added to their own period, whatever
-their arrival order, and a replayed micro-batch rewrites the same totals.
-
-``late_delay`` optionally bounds the de-duplication state with a watermark;
-copies arriving later than the delay would then count twice.  It is off by
-default, which keeps results exact.
+state store, which keeps every reading's key: a copy may arrive at any later
+time.  ``configure`` puts that store on disk.  Per-period sums and counts are
+stateful update-mode aggregations: each micro-batch emits the current totals
+of the periods it changed, as the newest rows of a keyed table stored by day.
+Late rows are added to their own period, whatever their arrival order.
 """
 
 from __future__ import annotations
@@ -19,140 +15,116 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cumulus.operators.ranking import top_k_per_group
 from cumulus.plans import metrics
 from cumulus.streaming.runner import job_folder, read_stream, run_available
-from cumulus.streaming.sinks import read_table_if_exists, read_table_or_empty, upsert
+from cumulus.streaming.sinks import StreamTable
 
 
-def _readings(spark: SparkSession, base_dir: str, metric: str | None, late_delay: str | None,
-              max_files_per_trigger: int | None) -> DataFrame:
+def _readings(spark: SparkSession, base_dir: str, metric: str | None, max_files_per_trigger: int | None) -> DataFrame:
     rows = read_stream(spark, base_dir, "server_metrics", max_files_per_trigger)
     if metric is not None:
         rows = rows.where(F.col("metric") == F.lit(metric))
-    if late_delay:
-        rows = rows.withWatermark("ts", late_delay).dropDuplicatesWithinWatermark(["instance_id", "metric", "ts"])
-    else:
-        rows = rows.dropDuplicates(["instance_id", "metric", "ts"])
-    return rows.where(F.col("value").isNotNull())
+    return rows.dropDuplicates(["instance_id", "metric", "ts"]).where(F.col("value").isNotNull())
 
 
-def _with_day(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn("day", F.to_date(col))
+def _kept_totals(spark: SparkSession, totals: DataFrame, out: str, schema: str, keys: tuple[str, ...]) -> DataFrame:
+    """Run the aggregation over all available input and return its totals as stored."""
+    table = StreamTable(spark, f"{out}/periods", f"{schema}, day date", keys, "day")
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.withColumn("day", F.to_date("period_start")), batch_id)
 
-def _merge_into(table: str, keys: list[str]):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert(_with_day(batch, "period_start"), table, keys, "day")
-        batch.unpersist()
-    return merge
+    run_available(totals.writeStream.outputMode("update").foreachBatch(add), f"{out}/_checkpoints/periods")
+    return table.rows().drop("day")
 
 
 def stream_period_stats(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        late_delay: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (metric, fleet, minute): readings, total and average, kept in a keyed table."""
     out = job_folder(spark, "stream_period_stats", out_dir)
-    table = f"{out}/periods"
-    rows = _readings(spark, base_dir, None, late_delay, max_files_per_trigger)
-    per = rows.groupBy("metric", "fleet", metrics.period_start().alias("period_start")).agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total")
-    )
-    run_available(
-        per.writeStream.outputMode("update").foreachBatch(_merge_into(table, ["metric", "fleet", "period_start"])),
-        f"{out}/_checkpoints/periods",
-    )
-    stored = read_table_or_empty(spark, table, per.schema)
-    return stored.select(
-        "metric", "fleet", "period_start", "readings", "total", (F.col("total") / F.col("readings")).alias("average")
+    per = _readings(spark, base_dir, None, max_files_per_trigger).groupBy(
+        "metric", "fleet", metrics.period_start().alias("period_start")
+    ).agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"))
+    stored = _kept_totals(
+        spark, per, out, "metric string, fleet string, period_start timestamp, readings bigint, total double", ("metric", "fleet", "period_start")
     )
+    return stored.withColumn("average", F.col("total") / F.col("readings"))
 
 
 def stream_fleet_throughput(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            late_delay: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per (fleet, minute) request-rate totals kept in a keyed table; the first period over target is marked on read."""
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per (fleet, minute) request-rate totals; the first period over target is marked on read.
+
+    The table holds one total per instance and minute, so instances are
+    counted without keeping a fleet's names in one state row.
+    """
     out = job_folder(spark, "stream_fleet_throughput", out_dir)
-    table = f"{out}/periods"
-    rows = _readings(spark, base_dir, metrics.RPS, late_delay, max_files_per_trigger)
-    per = rows.groupBy("fleet", metrics.period_start().alias("period_start")).agg(
-        F.sum("value").alias("total_rps"), F.collect_set("instance_id").alias("_instances")
-    ).select("fleet", "period_start", "total_rps", F.size("_instances").cast("long").alias("instances"))
-    run_available(
-        per.writeStream.outputMode("update").foreachBatch(_merge_into(table, ["fleet", "period_start"])),
-        f"{out}/_checkpoints/periods",
+    per = _readings(spark, base_dir, metrics.RPS, max_files_per_trigger).groupBy(
+        "fleet", "instance_id", metrics.period_start().alias("period_start")
+    ).agg(F.sum("value").alias("rps"))
+    stored = _kept_totals(
+        spark, per, out, "fleet string, instance_id string, period_start timestamp, rps double", ("fleet", "instance_id", "period_start")
+    )
+    return metrics.mark_first_over(
+        stored.groupBy("fleet", "period_start").agg(F.sum("rps").alias("total_rps"), F.count("instance_id").alias("instances"))
     )
-    return metrics.mark_first_over(read_table_or_empty(spark, table, per.schema))
 
 
 def stream_cpu_alarms(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      late_delay: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """CPU alarms evaluated per micro-batch for the periods whose rules it can change.
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """CPU alarms over the period averages, decided when all available readings are counted.
 
-    A change to period p can change the rules at p, p+1 and p+2; those are
-    re-evaluated from the stored averages of p-2 .. p+2 and their flags
-    replace the stored ones, so an alarm that a late reading cancels is
-    removed as well.
+    A reading may arrive long after its period, so no period is final while
+    there is unread input.  The stream keeps the totals; the alarm rules run
+    once on them when it has caught up, and no alarm has to be withdrawn
+    within a run.
     """
     out = job_folder(spark, "stream_cpu_alarms", out_dir)
-    periods, flags_table = f"{out}/periods", f"{out}/flags"
-    rows = _readings(spark, base_dir, metrics.CPU, late_delay, max_files_per_trigger)
-    per = rows.groupBy("fleet", metrics.period_start().alias("period_start")).agg(
-        F.sum("value").alias("total"), F.count(F.lit(1)).alias("readings")
-    )
-
-    def evaluate(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert(_with_day(batch, "period_start"), periods, ["fleet", "period_start"], "day")
-        changed = batch.select("fleet", "period_start")
-        shifts = [F.expr(f"INTERVAL {m} MINUTE") for m in (-2, -1, 0, 1, 2)]
-        affected = changed.select(
-            "fleet", F.explode(F.array(*[F.col("period_start") + s for s in shifts[2:]])).alias("period_start")
-        ).distinct()
-        needed = changed.select(
-            "fleet", F.explode(F.array(*[F.col("period_start") + s for s in shifts])).alias("period_start")
-        ).distinct()
-        stored = spark.read.parquet(periods).join(needed, ["fleet", "period_start"], "left_semi")
-        averages = stored.select("fleet", "period_start", (F.col("total") / F.col("readings")).alias("avg_cpu"))
-        flags = metrics.alarm_flags(averages).join(affected, ["fleet", "period_start"], "left_semi")
-        upsert(_with_day(flags, "period_start"), flags_table, ["fleet", "period_start"], "day")
-        batch.unpersist()
-
-    run_available(per.writeStream.outputMode("update").foreachBatch(evaluate), f"{out}/_checkpoints/periods")
-    if read_table_if_exists(spark, flags_table) is None:
-        return metrics.alarms_from_flags(
-            spark.createDataFrame([], "fleet string, period_start timestamp, avg_cpu double, high boolean, low boolean")
-        )
-    return metrics.alarms_from_flags(spark.read.parquet(flags_table))
+    per = _readings(spark, base_dir, metrics.CPU, max_files_per_trigger).groupBy(
+        "fleet", metrics.period_start().alias("period_start")
+    ).agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("readings"))
+    stored = _kept_totals(spark, per, out, "fleet string, period_start timestamp, total double, readings bigint", ("fleet", "period_start"))
+    return metrics.threshold_alarms(stored.select("fleet", "period_start", (F.col("total") / F.col("readings")).alias("avg_cpu")))
 
 
 def stream_instance_health(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Instance health states kept in a keyed table, with late readings placed by time.
 
-    Each micro-batch merges its readings into a keyed readings table, then
-    recomputes the states of each affected instance from its earliest new
-    reading onward, seeded with the four readings (and stored states) just
-    before it, and replaces those states.
+    Each micro-batch adds its readings to a table, then recomputes the states
+    of each affected instance from its earliest new reading onward, seeded
+    with the readings and states just before it.  Only days from the earliest
+    new reading onward are read; what lies before comes from a small table of
+    each instance's last readings of each day.
     """
     out = job_folder(spark, "stream_instance_health", out_dir)
-    readings_table, states_table = f"{out}/readings", f"{out}/states"
     lookback = max(metrics.HEALTHY_RUN, metrics.UNHEALTHY_RUN) - 1
+    key, checked = ("instance_id", "ts"), "instance_id string, ts timestamp, value double"
+    readings = StreamTable(spark, f"{out}/readings", f"{checked}, day date", key, "day")
+    states = StreamTable(spark, f"{out}/states", f"{checked}, state string, day date", key, "day")
+    last = StreamTable(
+        spark, f"{out}/last", "instance_id string, day date, last array<struct<ts:timestamp,value:double,state:string>>", ("instance_id", "day")
+    )
     rows = read_stream(spark, base_dir, "server_metrics", max_files_per_trigger).where(
         (F.col("metric") == F.lit(metrics.STATUS)) & F.col("value").isNotNull()
     ).select("instance_id", "ts", "value")
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["instance_id", "ts"]).persist()
-        upsert(_with_day(new, "ts"), readings_table, ["instance_id", "ts"], "day")
+        new = batch.dropDuplicates(["instance_id", "ts"]).withColumn("day", F.to_date("ts")).persist()
+        readings.add(new, batch_id)
+        first_day = new.agg(F.min("day")).first()[0]
+        since = F.col("day") >= F.lit(first_day)
         start = new.groupBy("instance_id").agg(F.min("ts").alias("_t0"))
-        history = spark.read.parquet(readings_table).select("instance_id", "ts", "value").join(start, "instance_id")
-        redo = history.where(F.col("ts") >= F.col("_t0")).drop("_t0")
-        before = history.where(F.col("ts") < F.col("_t0")).drop("_t0")
-        last_before = top_k_per_group(before, ["instance_id"], [F.desc("ts")], lookback)
-        seeds = None
-        stored_states = read_table_if_exists(spark, states_table)
-        if stored_states is not None:
-            seeds = last_before.join(stored_states.select("instance_id", "ts", "state"), ["instance_id", "ts"], "left")
-        states = metrics.health_states(redo, seeds=seeds)
-        upsert(_with_day(states, "ts"), states_table, ["instance_id", "ts"], "day")
+        redo = readings.rows(since).join(start, "instance_id").where(F.col("ts") >= F.col("_t0"))
+        same_days = states.rows(since).join(start, "instance_id").where(F.col("ts") < F.col("_t0"))
+        seed = ["instance_id", "ts", "value", "state"]
+        earlier_days = last.rows(F.col("day") < F.lit(first_day)).join(start, "instance_id").select("instance_id", F.explode("last").alias("_l")).select("instance_id", "_l.*")
+        before = top_k_per_group(same_days.select(*seed).unionByName(earlier_days.select(*seed)), ["instance_id"], [F.desc("ts")], lookback)
+        found = metrics.health_states(redo.select("instance_id", "ts", "value"), seeds=before)
+        found = found.join(redo.select("instance_id", "ts", "value", "day"), list(key))
+        states.add(found, batch_id)
+        ends = states.rows(since).join(start, "instance_id", "left_semi")
+        ends = top_k_per_group(ends, ["instance_id", "day"], [F.desc("ts")], lookback)
+        last.add(ends.groupBy("instance_id", "day").agg(F.collect_list(F.struct("ts", "value", "state")).alias("last")), batch_id)
         new.unpersist()
 
     run_available(rows.writeStream.foreachBatch(recompute), f"{out}/_checkpoints/readings")
-    return read_table_or_empty(spark, states_table, "instance_id string, ts timestamp, state string")
+    return states.rows().select("instance_id", "ts", "state")

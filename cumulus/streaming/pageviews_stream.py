@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cumulus.operators.ranking import rank_within
 from cumulus.plans import pageviews
 from cumulus.streaming.runner import job_folder, read_stream, run_available
-from cumulus.streaming.sinks import read_table_or_empty, upsert
+from cumulus.streaming.sinks import StreamTable, read_table_or_empty
 
 
 def stream_page_log_parse(
@@ -16,9 +16,9 @@ def stream_page_log_parse(
     """Parse page-log lines as they arrive into a typed table partitioned by day and a quarantine table.
 
     Each micro-batch is parsed once and written to both tables under its own
-    ``batch`` partition with dynamic partition overwrite, so a micro-batch
-    replayed after a restart replaces exactly what it wrote before: nothing
-    is lost or duplicated.  Returns the typed table.
+    ``batch`` folders, below the day for typed rows, with dynamic partition
+    overwrite.  So a micro-batch replayed after a restart replaces exactly
+    what it wrote before: nothing is lost or duplicated.  Returns the typed table.
     """
     out = job_folder(spark, "stream_page_log_parse", out_dir)
     typed_path, quarantine_path = f"{out}/typed", f"{out}/quarantine"
@@ -30,13 +30,13 @@ def stream_page_log_parse(
         batch = batch.withColumn("batch", F.lit(batch_id)).persist()
         typed = batch.where(F.col("reason").isNull()).select(*typed_cols, "batch")
         quarantine = batch.where(F.col("reason").isNotNull()).select("log_file", "line", "reason", "batch")
-        for frame, path, parts in ((typed, typed_path, ["batch", "day"]), (quarantine, quarantine_path, ["batch"])):
+        for frame, path, parts in ((typed, typed_path, ["day", "batch"]), (quarantine, quarantine_path, ["batch"])):
             frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
         batch.unpersist()
 
     run_available(checked.writeStream.foreachBatch(write_both), f"{out}/_checkpoints/parse")
-    schema = checked.select(*typed_cols).schema
-    return read_table_or_empty(spark, typed_path, schema)
+    schema = "log_file string, day date, project string, title string, views bigint, bytes bigint"
+    return read_table_or_empty(spark, typed_path, schema).select(*typed_cols)
 
 
 def stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -50,24 +50,18 @@ def stream_daily_article_views(
     """Keep ``(title, day, views)`` up to date as page-log rows arrive, late files included.
 
     The running sums live in the checkpointed state store; each micro-batch
-    emits the new totals of the (title, day) keys it changed, and those
-    totals replace the stored rows in a table partitioned by day.  Because
+    emits the new totals of the (title, day) keys it changed, as the newest
+    rows of a table stored by day.  Because
     the emitted values are totals, not increments, replaying a micro-batch
     after a restart cannot double-count.
     """
     out = job_folder(spark, "stream_daily_article_views", out_dir)
-    table = f"{out}/daily"
+    table = StreamTable(spark, f"{out}/daily", "title string, day date, views bigint", ("title", "day"), "day")
     lines = read_stream(spark, base_dir, "page_log", max_files_per_trigger)
     totals = pageviews.daily_views(pageviews.monthly_articles(lines))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert(batch, table, ["title", "day"], "day")
-        batch.unpersist()
-
-    run_available(totals.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/daily")
-    return read_table_or_empty(spark, table, totals.schema)
-
+    run_available(totals.writeStream.outputMode("update").foreachBatch(table.add), f"{out}/_checkpoints/daily")
+    return table.rows()
 
 
 def stream_hourly_article_ranking(
@@ -76,37 +70,26 @@ def stream_hourly_article_ranking(
     """Keep each hourly file's ranked article list current as its lines arrive.
 
     A file's lines may arrive over several micro-batches.  Each micro-batch
-    merges its kept lines (one per distinct stripped line of a file) into a
-    table partitioned by the file's day, ranks again every file of the days
-    it touched, and replaces those days in the ranking table.  Both steps
-    are deterministic, so a replayed micro-batch writes the same rows again.
+    adds its kept lines (one per distinct stripped line of a file) to a table
+    stored by the file's day and ranks the files again that it touched.
     Returns ``(log_file, title, views, pos)`` like the batch ranking.
     """
     out = job_folder(spark, "stream_hourly_article_ranking", out_dir)
-    lines_table, ranking_table = f"{out}/lines", f"{out}/ranking"
+    line, key = "log_file string, stripped string, title string, views bigint, day date", ("log_file", "stripped")
+    lines = StreamTable(spark, f"{out}/lines", line, key, "day")
+    ranking = StreamTable(spark, f"{out}/ranking", f"{line}, pos bigint", key, "day")
     kept = pageviews.hourly_rows(read_stream(spark, base_dir, "page_log", max_files_per_trigger)).where("kept")
     kept = kept.select("log_file", "stripped", "title", "views", "day")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def rank(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["log_file", "stripped"]).persist()
-        touched = [r[0] for r in new.select("day").distinct().collect()]
-        upsert(new, lines_table, ["log_file", "stripped"], "day")
+        lines.add(new, batch_id)
+        # at most one row for each day of the files that arrived
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        touched = F.col("day").isin([d for d in days if d is not None]) | F.lit(None in days) & F.col("day").isNull()
+        stored = lines.rows(touched).join(new.select("log_file").distinct(), "log_file", "left_semi")
+        ranking.add(rank_within(stored, ["log_file"], ["views", "title", "stripped"], rank_col="pos"), batch_id)
         new.unpersist()
-        if not touched:
-            return
-        in_touched = F.col("day").isin([t for t in touched if t is not None])
-        if None in touched:
-            in_touched = in_touched | F.col("day").isNull()
-        stored = spark.read.parquet(lines_table).where(in_touched)
-        ranked = rank_within(stored, ["log_file"], ["views", "title", "stripped"], rank_col="pos")
-        (
-            ranked.select("log_file", "title", "views", "pos", "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(ranking_table)
-        )
-
-    run_available(kept.writeStream.foreachBatch(merge), f"{out}/_checkpoints/lines")
-    ranking = read_table_or_empty(spark, ranking_table, "log_file string, title string, views bigint, pos bigint")
-    return ranking.select("log_file", "title", "views", "pos")
+
+    run_available(kept.writeStream.foreachBatch(rank), f"{out}/_checkpoints/lines")
+    return ranking.rows().select("log_file", "title", "views", "pos")

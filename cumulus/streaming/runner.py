@@ -27,14 +27,6 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     return reader.parquet(path)
 
 
-def read_stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream (new files are new input)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, in as many micro-batches as the source allows, then stop.
 

@@ -1,80 +1,86 @@
-"""Keyed Parquet tables that streaming micro-batches upsert into.
-
-A keyed table is a Parquet folder partitioned by a coarse column (a day, a
-key bucket).  An upsert rewrites only the partitions the micro-batch
-touches: their current rows minus the replaced keys, plus the new rows,
-written with dynamic partition overwrite.  Spark writes the new files to a
-staging folder and swaps the partitions at job commit, so a lost executor
-only retries tasks and readers never see half a partition.
-
-Upserts are written to be idempotent: replaying a micro-batch after a
-restart writes the same rows again, which is what makes
-checkpoint-and-replay exactly-once for these sinks.
+"""Keyed Parquet tables that streaming micro-batches add to.
+
+Each micro-batch writes only its own folder, ``whole=false/batch=N``, and a
+reader takes each key's newest row.  A micro-batch that is replayed after a
+stop replaces its folder as a whole, so a stop at any moment can neither lose
+stored rows nor count them twice, and no micro-batch rewrites older data.
+
+From time to time a micro-batch also writes the newest rows of all keys to
+``whole=true/batch=N``.  Readers start from the last of these.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+#: Micro-batches between two folders with the newest rows of all keys.
+MERGE_EVERY = 50
 
-def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+@dataclass(frozen=True)
+class StreamTable:
+    """The table at ``path`` with the given columns, stored by ``part``.
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The table at ``path`` with ``schema``'s columns, or an empty frame when nothing was written yet."""
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    if read_table_if_exists(spark, path) is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def upsert(
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_col: str,
-    prefer: str | None = None,
-) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
-
-    Without ``prefer``, an update replaces the stored row of its key.  With
-    ``prefer`` (a column), the row with the larger ``prefer`` value wins, so
-    a stale update never replaces a newer row.  ``updates`` must hold at most
-    one row per key.
+    ``newest`` names a column whose largest value decides which row of a key
+    is the newest; without it, that is the row written last.  A micro-batch
+    must hold at most one row per key.
     """
-    spark = updates.sparkSession
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    existing = read_table_if_exists(spark, path)
-    if existing is None:
-        merged = updates
-    else:
-        in_touched = F.col(partition_col).isin([t for t in touched if t is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition_col).isNull()
-        current = existing.where(in_touched).select(*updates.columns)
-        if prefer is None:
-            merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        else:
-            both = current.unionByName(updates)
-            best = both.groupBy(*keys).agg(F.max_by(F.struct(*both.columns), F.col(prefer)).alias("_row"))
-            merged = best.select("_row.*")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def key_bucket(col: str, buckets: int) -> F.Column:
-    """A stable hash bucket of a key, used to partition keyed tables by key."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+    part: str | None = None
+    newest: str | None = None
+
+    def _columns(self) -> list[str]:
+        return self.spark.createDataFrame([], self.schema).columns
+
+    def _stored(self, last_batch: int | None) -> DataFrame:
+        schema = f"{self.schema}, whole boolean, batch bigint"
+        try:
+            stored = self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException:  # nothing was written yet
+            return self.spark.createDataFrame([], schema)
+        if last_batch is not None:
+            stored = stored.where(F.col("batch") <= last_batch)
+        start = stored.where("whole").agg(F.max("batch")).first()[0]
+        return stored if start is None else stored.where(F.col("batch") >= start)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        order = F.struct(*[c for c in (self.newest, "batch") if c])
+        rows = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*self._columns()), order).alias("_row"))
+        return rows.select("_row.*")
+
+    def rows(self, where: Column | None = None) -> DataFrame:
+        """The newest row of each key, among the rows that match ``where``."""
+        stored = self._stored(None)
+        return self._newest(stored if where is None else stored.where(where))
+
+    def next_batch(self) -> int:
+        """A number above all stored ones, for jobs that aren't streams."""
+        last = self._stored(None).agg(F.max("batch")).first()[0]
+        return 0 if last is None else last + 1
+
+    def add(self, updates: DataFrame, batch: int) -> None:
+        """Store the rows of a micro-batch."""
+        updates = updates.select(*self._columns())
+        self._write(updates, f"whole=false/batch={batch}")
+        if batch % MERGE_EVERY == MERGE_EVERY - 1:
+            new = updates.withColumns({"whole": F.lit(False), "batch": F.lit(batch).cast("bigint")})
+            self._write(self._newest(self._stored(batch - 1).unionByName(new)), f"whole=true/batch={batch}")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(self.part) if self.part else writer).parquet(f"{self.path}/{folder}")
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

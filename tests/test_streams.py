@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cumulus.plans import changelog, lookups, metrics, pageviews
-from cumulus.streaming import changelog_stream, metrics_stream, pageviews_stream, requests_stream
+from cumulus.streaming import changelog_stream, metrics_stream, pageviews_stream, requests_stream, sinks
 from tests.oracle import normalise
 
 PARTS = 3
@@ -57,25 +57,34 @@ def _period_stats_batch(spark, base):
     )
 
 
-def _forget_last_commit(job_dir):
-    """Drop the newest commit marker of every checkpoint, as if the job died after its sink write.
+def _stop_in_last_batch(job_dir):
+    """Leave the job as if it had stopped while its last micro-batch replaced its files.
 
-    The next run then replays that micro-batch into sinks that already hold its rows.
+    The newest commit marker of the checkpoint goes, and so does a part of
+    what that micro-batch stored.  The next run has to replay it.
     """
     checkpoints = os.path.join(job_dir, "_checkpoints")
     for name in os.listdir(checkpoints):
         commits = os.path.join(checkpoints, name, "commits")
-        done = sorted((int(f) for f in os.listdir(commits) if f.isdigit()), reverse=True)
-        assert done
-        for marker in (str(done[0]), f".{done[0]}.crc"):
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for marker in (str(last), f".{last}.crc"):
             if os.path.exists(os.path.join(commits, marker)):
                 os.remove(os.path.join(commits, marker))
+    lost = 0
+    for folder, _, files in os.walk(job_dir):
+        if f"batch={last}" in folder.split(os.sep) and "_checkpoints" not in folder:
+            for file in [f for f in sorted(files) if f.endswith(".parquet")][::2]:
+                os.remove(os.path.join(folder, file))
+                lost += 1
+    assert lost
 
 
 @pytest.mark.parametrize(
     "table,index", [(t, i) for t, jobs in CASES.items() for i in range(len(jobs))],
 )
-def test_stream_matches_batch_after_restart_and_replay(spark, sf0001, scratch, table, index):
+@pytest.mark.parametrize("merge_every", [2, 50])
+def test_stream_matches_batch_after_a_stop_and_restart(spark, sf0001, scratch, monkeypatch, table, index, merge_every):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", merge_every)
     stream_job, batch_job = CASES[table][index]
     staging = os.path.join(scratch, "staging")
     base = os.path.join(scratch, "data")
@@ -88,7 +97,7 @@ def test_stream_matches_batch_after_restart_and_replay(spark, sf0001, scratch, t
     for path in files[:2]:
         os.link(path, os.path.join(table_dir, os.path.basename(path)))
     stream_job(spark, base, out_dir=out, max_files_per_trigger=1)
-    _forget_last_commit(out)
+    _stop_in_last_batch(out)
     for path in files[2:]:
         os.link(path, os.path.join(table_dir, os.path.basename(path)))
     result = stream_job(spark, base, out_dir=out, max_files_per_trigger=1)
