@@ -31,7 +31,7 @@ BOILERPLATE_TITLES = ("Main_Page", "Search", "404_error/", "Hypertext_Transfer_P
 
 # Characters stripped from both ends of a raw line.
 OUTER_WHITESPACE = " \t\r\n"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 FILE_DATE_PATTERN = r"pagecounts-([0-9]{8})"
 
 
@@ -153,7 +153,7 @@ def excluded_title_pattern(match_bare: bool = False) -> str:
     ]
     if match_bare:
         alts.append("|".join(map(re.escape, NAMESPACES + SUFFIXES)))
-    return "(?s)^(?:%s)$" % "|".join(alts)
+    return r"(?s)^(?:%s)\z" % "|".join(alts)
 
 
 def is_article(project: Column, title: Column, match_bare: bool = False) -> Column:

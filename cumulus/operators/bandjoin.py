@@ -1,42 +1,56 @@
-"""Range (band) joins as bucketed equi-joins.
+"""Range (band) joins as equi-joins on buckets of several widths.
 
 Spark plans a join on ``lo <= key <= hi`` as a nested loop.  Instead, keys
-are cut into buckets of a fixed width; each range is exploded into the
-buckets it spans (clamped to the keys that exist, so a huge or open range
-cannot explode without bound), joined to the records of those buckets by
-equality and filtered exactly.  The work grows with the output, and a hot
-requested key lets adaptive execution split its skewed join partition.
+are cut into buckets, each width 256 times the one before, and every range is
+covered by the widest buckets that fit into it.  So a range takes a few
+hundred buckets at most for each width, however far apart its ends are and
+however sparse the keys.  Only keys are joined on buckets; the records
+follow by key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+_FIRST_BITS = 6  # the narrowest buckets hold 64 keys
+_STEP_BITS = 8
+_LEVELS = 8  # the widest hold 2 ** 62 keys
 
-def range_join(
-    requests: DataFrame,
-    lo: str,
-    hi: str,
-    records: DataFrame,
-    key: str,
-    bucket_width: int = 64,
-) -> DataFrame:
-    """Every (request, record) pair with ``lo <= key <= hi``.
+
+def _covering_buckets(lo: Column, hi: Column) -> list[Column]:
+    """For each width the runs of buckets ``(level, bucket)`` that cover the range together."""
+    first, last = F.shiftright(lo, _FIRST_BITS), F.shiftright(hi, _FIRST_BITS)
+    runs = []
+    open_ = F.lit(True)
+    run = lambda level, start, end: F.transform(F.sequence(start, end), lambda b: F.struct(F.lit(level).alias("level"), b.alias("bucket")))
+    none = F.array().cast("array<struct<level:int,bucket:bigint>>")
+    for level in range(_LEVELS):
+        inner_first = F.shiftright(first + ((1 << _STEP_BITS) - 1), _STEP_BITS)
+        inner_last = F.shiftright(last + 1, _STEP_BITS) - 1
+        wider = (inner_first <= inner_last) & F.lit(level < _LEVELS - 1)
+        before, after = F.shiftleft(inner_first, _STEP_BITS) - 1, F.shiftleft(inner_last + 1, _STEP_BITS)
+        runs += [
+            F.when(open_ & ~wider, run(level, first, last)).otherwise(none),
+            F.when(open_ & wider & (first <= before), run(level, first, before)).otherwise(none),
+            F.when(open_ & wider & (after <= last), run(level, after, last)).otherwise(none),
+        ]
+        open_ = open_ & wider
+        first, last = inner_first, inner_last
+    return runs
+
+
+def range_join(requests: DataFrame, lo: str, hi: str, records: DataFrame, key: str) -> DataFrame:
+    """Every (request, record) pair with ``lo <= key <= hi``, for bigint bounds and keys.
 
     NULL bounds and inverted ranges give no pairs.  Output has all request
     columns followed by all record columns.
     """
-    width = F.lit(bucket_width)
-    bounds = records.agg(F.min(key).alias("_kmin"), F.max(key).alias("_kmax"))
-    kmin = bounds.select("_kmin").scalar()
-    kmax = bounds.select("_kmax").scalar()
-    clamped_lo = F.greatest(F.col(lo), kmin)
-    clamped_hi = F.least(F.col(hi), kmax)
-    valid = F.col(lo).isNotNull() & F.col(hi).isNotNull() & (clamped_lo <= clamped_hi)
-    exploded = requests.where(valid).withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(clamped_lo / width), F.floor(clamped_hi / width))),
-    )
-    bucketed = records.where(F.col(key).isNotNull()).withColumn("_bucket", F.floor(F.col(key) / width))
-    pairs = exploded.join(bucketed, "_bucket", "inner").where(F.col(key).between(F.col(lo), F.col(hi)))
-    return pairs.drop("_bucket")
+    buckets = F.flatten(F.array(*_covering_buckets(F.col(lo), F.col(hi))))
+    wanted = requests.where(F.col(lo) <= F.col(hi)).withColumn("_at", F.explode(buckets))
+    levels = F.array(*[
+        F.struct(F.lit(i).alias("level"), F.shiftright(F.col("_key"), _FIRST_BITS + i * _STEP_BITS).alias("bucket")) for i in range(_LEVELS)
+    ])
+    keys = records.select(F.col(key).alias("_key")).where("_key IS NOT NULL").distinct().withColumn("_at", F.explode(levels))
+    pairs = wanted.join(keys, "_at").where(F.col("_key").between(F.col(lo), F.col(hi)))
+    joined = pairs.alias("_p").join(records.alias("_r"), F.col("_p._key") == F.col(f"_r.{key}"))
+    return joined.select(*[f"_p.{c}" for c in requests.columns], *[f"_r.{c}" for c in records.columns])

@@ -31,7 +31,7 @@ def pagerank(
     """``(node_col, rank_col)`` for every endpoint of ``edges``."""
     links = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).where(
         F.col("s").isNotNull() & F.col("d").isNotNull()
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     out_degree = links.groupBy("s").agg(F.count(F.lit(1)).alias("deg"))
     weighted = (
         links.join(out_degree, "s")

@@ -62,9 +62,12 @@ def track_totals(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def song_sales_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every sales row joined to its song's metadata."""
-    return join_sales(_songs(spark, base_dir), _sales(spark, base_dir))
+def song_sales_join(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every sales row joined to its song's metadata, written as a table and as comma-separated text."""
+    out = out_dir or work_path(spark, "song_sales_join")
+    joined = writers.written(join_sales(_songs(spark, base_dir), _sales(spark, base_dir)), f"{out}/table")
+    export_song_sales(joined, f"{out}/csv")
+    return joined
 
 
 def export_song_sales(joined: DataFrame, path: str) -> None:
@@ -133,10 +136,13 @@ def third_artist_by_songs(spark: SparkSession, base_dir: str, n: int = RANK_N) -
 # ---------------------------------------------------------------- sales questions
 
 def top_single_sale_artist(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Artist on the single largest sales row; ties by artist name, track, then day."""
-    joined = join_sales(_songs(spark, base_dir), _sales(spark, base_dir))
-    best = joined.where(F.col("sales_count").isNotNull()).orderBy(
-        F.desc("sales_count"), "artist_name", "track_id", "sale_date"
+    """Artist on the single largest sales row; ties by artist name, then track."""
+    sales = _sales(spark, base_dir)
+    # a track's largest row stands for all of them
+    songs = _songs(spark, base_dir).select("track_id", "artist_name")
+    per_track = sales.groupBy("track_id").agg(F.max("sales_count").alias("sales_count")).where("sales_count IS NOT NULL")
+    best = per_track.join(songs, "track_id").orderBy(
+        F.desc("sales_count"), "artist_name", "track_id"
     ).limit(1)
     return best.select("artist_name", "sales_count")
 
@@ -217,19 +223,21 @@ def songs_duration_layout(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Rewrite songs range-ordered by duration; returns the written table."""
     out = out_dir or work_path(spark, "songs_by_duration")
     songs = _songs(spark, base_dir)
-    writers.write_sorted(songs, out, "duration")
+    writers.write_sorted(songs, out, "duration", "track_id")
     return spark.read.parquet(out).select(*SONG_COLUMNS)
 
 
 def sales_bucketed_layout(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 16, table: str | None = None
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int | None = None, table: str | None = None
 ) -> DataFrame:
     """Save sales bucketed by track id and sorted by sale date; returns the saved table.
 
     The table is external: its files live in ``out_dir`` (by default a new
     folder below the shared checkpoint folder), and it is registered in the
-    session catalog as ``table`` (by default a new unique name).
+    session catalog as ``table`` (by default a new unique name).  It has as
+    many buckets as the session has shuffle partitions, unless told otherwise.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = out_dir or work_path(spark, "sales_bucketed")
     table = table or "sales_by_track_" + uuid.uuid4().hex[:12]
     writers.write_bucketed(_sales(spark, base_dir), table, out, "track_id", ["sale_date"], buckets)

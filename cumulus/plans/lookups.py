@@ -18,6 +18,7 @@ from cumulus.sources import writers
 from cumulus.sources.tables import read_table
 
 RADIUS = 32
+LEAST_KEY, LARGEST_KEY = -(2**63), 2**63 - 1
 SEQUENCE_BUCKET = "hour"
 
 
@@ -59,16 +60,21 @@ def key_neighbour_fetch(spark: SparkSession, base_dir: str, radius: int = RADIUS
     reqs = (
         _requests(spark, base_dir, "/detail")
         .where(F.col("item_key").isNotNull())
-        .select("request_id", (F.col("item_key") - radius).alias("_lo"), (F.col("item_key") + radius).alias("_hi"))
+        .select(
+            "request_id",
+            # bounds stop at the ends of the key type
+            (F.greatest("item_key", F.lit(LEAST_KEY + radius)) - radius).alias("_lo"),
+            (F.least("item_key", F.lit(LARGEST_KEY - radius)) + radius).alias("_hi"),
+        )
     )
-    pairs = range_join(reqs, "_lo", "_hi", _records(spark, base_dir), "record_key", bucket_width=2 * radius + 1)
+    pairs = range_join(reqs, "_lo", "_hi", _records(spark, base_dir), "record_key")
     return pairs.select("request_id", "record_key", "detail")
 
 
 def detail_records_key_layout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the records range-ordered by key; returns the written table."""
     out = out_dir or work_path(spark, "detail_records_by_key")
-    writers.write_sorted(_records(spark, base_dir), out, "record_key")
+    writers.write_sorted(_records(spark, base_dir), out, "record_key", "detail")
     return spark.read.parquet(out).select("record_key", "detail")
 
 

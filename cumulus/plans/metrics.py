@@ -160,7 +160,7 @@ def instance_health_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def cpu_percentiles_by_fleet(spark: SparkSession, base_dir: str, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate median and 95th percentile of CPU per fleet and UTC hour (rank error 1/accuracy)."""
     cpu = readings(spark, base_dir, CPU)
-    per = cpu.groupBy("fleet", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    per = cpu.groupBy("fleet", F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("value", [0.5, 0.95], accuracy).alias("_q"),
     )

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.functions.text import last_words, ngrams, word_tokens
-from cumulus.operators.partitions import spread
 from cumulus.operators.ranking import top_k_per_group
+from cumulus.session import work_path
+from cumulus.sources import writers
 from cumulus.sources.tables import read_table
 
 MAX_N = 5
@@ -24,7 +25,7 @@ PHRASE_WORDS = 4
 
 
 def tokenized_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = spread(read_table(spark, base_dir, "text_lines").select("line_id", "line"))
+    lines = read_table(spark, base_dir, "text_lines")
     return lines.select("line_id", word_tokens(F.col("line")).alias("tokens"))
 
 
@@ -41,11 +42,18 @@ def count_ngrams(tokens: DataFrame, max_n: int = MAX_N) -> DataFrame:
     )
 
 
-def ngram_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every distinct 1- to 5-word sequence."""
+def ngram_counts_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_ngrams(tokenized_lines(spark, base_dir))
 
 
+def ngram_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Occurrences of every distinct 1- to 5-word sequence, written as a table and as tab-separated text."""
+    out = out_dir or work_path(spark, "ngram_counts")
+    counts = writers.written(ngram_counts_frame(spark, base_dir), f"{out}/table")
+    write_ngram_counts(counts, f"{out}/text")
+    return counts
+
+
 def write_ngram_counts(counts: DataFrame, path: str) -> None:
     """Tab-separated ``ngram<TAB>count`` lines."""
     line = F.concat_ws("\t", "ngram", F.col("cnt").cast("string"))
@@ -54,7 +62,7 @@ def write_ngram_counts(counts: DataFrame, path: str) -> None:
 
 def top_ngrams(spark: SparkSession, base_dir: str, k: int = TOP_PER_SIZE) -> DataFrame:
     """The ``k`` most frequent n-grams of each size, ties by n-gram text."""
-    counts = ngram_counts(spark, base_dir)
+    counts = ngram_counts_frame(spark, base_dir)
     top = top_k_per_group(counts, ["n"], [F.desc("cnt"), "ngram"], k, rank_col="rank")
     return top.select("n", F.col("rank").cast("int").alias("rank"), "ngram", "cnt")
 
@@ -81,14 +89,20 @@ def next_word_model_from_counts(counts: DataFrame, order: str = "count", k: int
     )
 
 
-def next_word_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five most frequent following words per phrase with their probabilities."""
-    return next_word_model_from_counts(ngram_counts(spark, base_dir), order="count")
+def next_word_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five most frequent following words per phrase with their probabilities.
+
+    Also written as the table that serves suggestions, one map per phrase.
+    """
+    out = out_dir or work_path(spark, "next_word_model")
+    model = writers.written(next_word_model_from_counts(ngram_counts_frame(spark, base_dir), order="count"), f"{out}/rows")
+    write_model(model, f"{out}/model")
+    return model
 
 
 def next_word_model_alphabetical(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five alphabetically first following words per phrase with their probabilities."""
-    return next_word_model_from_counts(ngram_counts(spark, base_dir), order="word")
+    return next_word_model_from_counts(ngram_counts_frame(spark, base_dir), order="word")
 
 
 def model_rows(model: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.functions import pagecounts as pc
 from cumulus.operators.heavy_hitters import frequent_items
-from cumulus.operators.partitions import spread
 from cumulus.operators.ranking import rank_within, top_k_per_group
 from cumulus.session import work_path
 from cumulus.sources.tables import read_table
@@ -36,13 +35,7 @@ FILM_MARKER = "(film)"
 # ---------------------------------------------------------------- building blocks
 
 def parsed_log(page_log: DataFrame) -> DataFrame:
-    """Raw lines with their parsed fields and file date.
-
-    A log stored in fewer partitions than there are cores is spread first,
-    so parsing is not left to one or two tasks.
-    """
-    if not page_log.isStreaming:
-        page_log = spread(page_log)
+    """Raw lines with their parsed fields and file date."""
     return pc.parse_lines(page_log)
 
 
@@ -83,28 +76,19 @@ def daily_views(articles: DataFrame) -> DataFrame:
     return articles.groupBy("title", "day").agg(F.sum("views").alias("views"))
 
 
-def dense_series(daily: DataFrame, start: dt.date, days: int, threshold: int | None) -> DataFrame:
+def dense_series(articles: DataFrame, start: dt.date, days: int, threshold: int | None) -> DataFrame:
     """Per title: ``total`` and a zero-filled ``series`` of ``days`` (day, views) entries.
 
     Titles whose total is not strictly above ``threshold`` are dropped.  Each
-    title contributes at most ``days`` entries to its map, so the grouping is
-    bounded whatever the data size.
+    day is a conditional sum, so titles are grouped once and every task sums
+    its own rows before the shuffle.
     """
-    end = start + dt.timedelta(days=days - 1)
-    per_title = daily.groupBy("title").agg(
-        F.sum("views").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("day", "views"))).alias("_by_day"),
-    )
+    calendar = [start + dt.timedelta(days=i) for i in range(days)]
+    sums = [F.coalesce(F.sum(F.when(F.col("day") == F.lit(day), F.col("views"))), F.lit(0).cast("bigint")).alias(f"_{i}") for i, day in enumerate(calendar)]
+    per_title = articles.groupBy("title").agg(F.sum("views").alias("total"), *sums)
     if threshold is not None:
         per_title = per_title.where(F.col("total") > F.lit(threshold))
-    calendar = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
-    series = F.transform(
-        calendar,
-        lambda d: F.struct(
-            d.alias("day"),
-            F.coalesce(F.try_element_at(F.col("_by_day"), d), F.lit(0).cast("bigint")).alias("views"),
-        ),
-    )
+    series = F.array(*[F.struct(F.lit(day).alias("day"), F.col(f"_{i}").alias("views")) for i, day in enumerate(calendar)])
     return per_title.select("title", "total", series.alias("series"))
 
 
@@ -124,7 +108,7 @@ TYPED_COLUMNS = ["log_file", "day", "project", "title", "views", "bytes"]
 QUARANTINE_COLUMNS = ["log_file", "line", "reason"]
 
 
-def page_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_parsed_log(page_log: DataFrame, out: str) -> DataFrame:
     """Parse raw lines into typed rows and quarantined lines, written as one table in one pass.
 
     The table is partitioned by ``status`` (``typed`` or ``quarantine``) and,
@@ -132,8 +116,7 @@ def page_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     one side.  Returns the typed side as written; ``page_log_quarantine``
     reads the other.
     """
-    out = out_dir or work_path(spark, "page_log_parse")
-    checked = with_reject_reason(parsed_log(read_table(spark, base_dir, "page_log")))
+    checked = with_reject_reason(parsed_log(page_log))
     ok = F.col("reason").isNull()
     rows = checked.select(
         F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("status"),
@@ -141,8 +124,14 @@ def page_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         *[F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS if c != "log_file"],
         *[F.when(~ok, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS if c != "log_file"],
     )
-    rows.write.mode("overwrite").partitionBy("status", "day").parquet(out)
-    return spark.read.schema(rows.schema).parquet(out).where(F.col("status") == "typed").select(*TYPED_COLUMNS)
+    writers.write_partitioned(rows, out, "status", "day")
+    stored = page_log.sparkSession.read.schema(rows.schema).parquet(out)
+    return stored.where(F.col("status") == "typed").select(*TYPED_COLUMNS)
+
+
+def page_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed rows of the page log, parsed and written by ``write_parsed_log``."""
+    return write_parsed_log(read_table(spark, base_dir, "page_log"), out_dir or work_path(spark, "page_log_parse"))
 
 
 def page_log_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -163,10 +152,20 @@ def daily_article_views(spark: SparkSession, base_dir: str, out_dir: str | None
     return writers.read_partitioned(spark, out, daily.schema)
 
 
-def monthly_popular_articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Articles above 100,000 views in the 30 days from 2024-11-01, with zero-filled daily views."""
-    daily = daily_article_views_frame(spark, base_dir)
-    return dense_series(daily, MONTH_START, MONTH_DAYS, POPULAR_THRESHOLD)
+def popular_articles(page_log: DataFrame) -> DataFrame:
+    """Articles above 100,000 views in the 30 days from 2024-11-01, with zero-filled daily views.
+
+    ``page_log`` may be the stored table or ``read_pagecount_files``.
+    """
+    return dense_series(monthly_articles(page_log), MONTH_START, MONTH_DAYS, POPULAR_THRESHOLD)
+
+
+def monthly_popular_articles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The popular articles of the month, written as a table and as a tab-separated report below ``out_dir``."""
+    out = out_dir or work_path(spark, "monthly_popular_articles")
+    popular = writers.written(popular_articles(read_table(spark, base_dir, "page_log")), f"{out}/table")
+    write_monthly_report(popular, f"{out}/report")
+    return popular
 
 
 def write_monthly_report(popular: DataFrame, path: str) -> None:
@@ -244,11 +243,14 @@ def hourly_top_article(spark: SparkSession, base_dir: str) -> DataFrame:
     return top.select("log_file", "title", "views")
 
 
-def hourly_article_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept lines of each file with their 1-based position by views, title, then line."""
+def hourly_article_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Kept lines of each file with their 1-based position by views, title, then line; each file's ranking is also written as text."""
+    out = out_dir or work_path(spark, "hourly_article_ranking")
     kept = hourly_articles(read_table(spark, base_dir, "page_log"))
     ranked = rank_within(kept, ["log_file"], ["views", "title", "stripped"], rank_col="pos")
-    return ranked.select("log_file", "title", "views", "pos")
+    ranking = writers.written(ranked.select("log_file", "title", "views", "pos"), f"{out}/table")
+    write_hourly_rankings(ranking, f"{out}/files")
+    return ranking
 
 
 def write_hourly_rankings(ranking: DataFrame, path: str) -> None:
@@ -266,6 +268,7 @@ def write_hourly_rankings(ranking: DataFrame, path: str) -> None:
         .sortWithinPartitions("log_file", "pos")
         .drop("pos")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("log_file")
         .text(path)
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.operators.graph import pagerank
+from cumulus.session import work_path
+from cumulus.sources import writers
 from cumulus.sources.tables import read_table
 
 UNAUTHORIZED = "Unauthorized"
@@ -27,8 +29,12 @@ def adjacency(links: DataFrame) -> DataFrame:
     )
 
 
-def friend_adjacency_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return adjacency(read_table(spark, base_dir, "friend_links"))
+def friend_adjacency_lists(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every user's friends, written as a table and as one line of text per user."""
+    out = out_dir or work_path(spark, "friend_adjacency_lists")
+    lists = writers.written(adjacency(read_table(spark, base_dir, "friend_links")), f"{out}/table")
+    write_adjacency(lists, f"{out}/text")
+    return lists
 
 
 def write_adjacency(lists: DataFrame, path: str) -> None:
@@ -38,14 +44,19 @@ def write_adjacency(lists: DataFrame, path: str) -> None:
 
 
 def check_logins(requests: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``name``: the member's name when id and credential both match exactly, else Unauthorized."""
+    """Add ``name`` and ``known``: the member's name when id and credential both match exactly, else Unauthorized.
+
+    ``known`` tells a member who is called Unauthorized from a failed login.
+    """
     m = members.select(
-        F.col("user_id").alias("_uid"), F.col("credential").alias("_cred"), F.col("user_name").alias("_name")
+        F.col("user_id").alias("_uid"), F.col("credential").alias("_cred"), F.col("user_name").alias("_name"), F.lit(True).alias("_known")
     )
     joined = requests.join(
         m, (requests["user_id"] == m["_uid"]) & (requests["credential"] == m["_cred"]), "left"
     )
-    return joined.withColumn("name", F.coalesce("_name", F.lit(UNAUTHORIZED))).drop("_uid", "_cred", "_name")
+    return joined.withColumn("name", F.coalesce("_name", F.lit(UNAUTHORIZED))).withColumn(
+        "known", F.coalesce("_known", F.lit(False))
+    ).drop("_uid", "_cred", "_name", "_known")
 
 
 def login_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,24 +66,34 @@ def login_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return answered.select("request_id", "user_id", "name")
 
 
-def friend_list_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each /friends request with the user's sorted friend ids ([] when none)."""
-    lists = adjacency(read_table(spark, base_dir, "friend_links"))
+def _answered(answers: DataFrame, out: str) -> DataFrame:
+    """Write answers as a table and as one JSON document per request; return the table."""
+    stored = writers.written(answers, f"{out}/table")
+    to_json_documents(stored).write.mode("overwrite").text(f"{out}/json")
+    return stored
+
+
+def friend_list_lookup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each /friends request with the user's sorted friend ids ([] when none), also written as JSON documents."""
     reqs = requests_for(spark, base_dir, "/friends").select("request_id", "user_id")
+    asked = reqs.select(F.col("user_id").alias("src"))
+    lists = adjacency(read_table(spark, base_dir, "friend_links").join(asked, "src", "left_semi"))
     joined = reqs.join(lists, reqs["user_id"] == lists["src"], "left")
-    return joined.select(
+    answers = joined.select(
         "request_id", "user_id", F.coalesce("friends", F.array().cast("array<string>")).alias("friends")
     )
+    return _answered(answers, out_dir or work_path(spark, "friend_list_lookup"))
 
 
-def photo_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each /photo request with the user's photo time and url (NULLs when none)."""
+def photo_lookup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each /photo request with the user's photo time and url (NULLs when none), also written as JSON documents."""
     photos = read_table(spark, base_dir, "photos").select(
         F.col("user_id").alias("_uid"), "photo_time", "url"
     )
     reqs = requests_for(spark, base_dir, "/photo").select("request_id", "user_id")
     joined = reqs.join(photos, reqs["user_id"] == photos["_uid"], "left")
-    return joined.select("request_id", "user_id", "photo_time", "url")
+    answers = joined.select("request_id", "user_id", "photo_time", "url")
+    return _answered(answers, out_dir or work_path(spark, "photo_lookup"))
 
 
 def to_json_documents(df: DataFrame, col: str = "json") -> DataFrame:
@@ -116,13 +137,13 @@ def friend_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = check_logins(
         requests_for(spark, base_dir, "/timeline").select("request_id", "user_id", "credential"), members
     )
-    ok = reqs.where(F.col("name") != F.lit(UNAUTHORIZED)).select("user_id").distinct()
+    ok = reqs.where("known").select("user_id").distinct()
     entries = timeline_entries(
         ok, read_table(spark, base_dir, "friend_links"), read_table(spark, base_dir, "photos"), members
     )
     joined = reqs.join(
         entries.withColumnRenamed("user_id", "_uid"),
-        (reqs["user_id"] == F.col("_uid")) & (reqs["name"] != F.lit(UNAUTHORIZED)),
+        (reqs["user_id"] == F.col("_uid")) & reqs["known"],
         "left",
     )
     empty = F.array().cast(entries.schema["photos"].dataType)

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write Parquet partitioned by one column.
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write Parquet and return the table as stored, so that it is computed once however often it is used."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Rows are not shuffled first: each task writes the partitions it holds,
-    so one large partition value is written by many tasks instead of one.
+
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write Parquet partitioned by some columns, in place of all that was there.
+
+    Rows are first regrouped by these columns into parts of even size: small
+    partitions get one file and large ones are written by many tasks.
     """
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    regrouped = df.hint("rebalance", *partition_cols)
+    regrouped.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -42,17 +49,18 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     )
 
 
-def write_sorted(df: DataFrame, path: str, by: str, num_files: int | None = None) -> None:
-    """Write Parquet range-ordered by one column.
+def write_sorted(df: DataFrame, path: str, by: str, key: str, num_files: int | None = None) -> None:
+    """Write Parquet range-ordered by one column, and by ``key`` among equal values.
 
     Each file then covers a narrow, non-overlapping range of ``by`` and its
     footer statistics let scans with a range or equality filter on ``by``
-    skip all other files and row groups.  NULLs sort first.
+    skip all other files and row groups.  NULLs sort first.  A value that
+    many rows share spans several files, as ``key`` tells its rows apart.
     """
     parts = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(parts, F.col(by).asc_nulls_first())
-        .sortWithinPartitions(F.col(by).asc_nulls_first())
+        df.repartitionByRange(parts, F.col(by).asc_nulls_first(), key)
+        .sortWithinPartitions(F.col(by).asc_nulls_first(), key)
         .write.mode("overwrite")
         .parquet(path)
     )
@@ -64,10 +72,12 @@ def write_bucketed(
     """Save an external table bucketed by ``dist_key`` and sorted by ``sort_keys``.
 
     Joins and aggregations on ``dist_key`` between tables with the same
-    bucketing read co-located buckets and skip the shuffle.
+    bucketing read co-located buckets and skip the shuffle.  Rows are
+    regrouped by the key first, so a bucket has few files; a very common key
+    is written by several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", dist_key).write.mode("overwrite")
         .format("parquet")
         .option("path", path)
         .bucketBy(buckets, dist_key)
