@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cumulus.operators.sequences import last_non_null
 from cumulus.session import work_path
@@ -48,6 +48,25 @@ def kv_latest_values(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return table.rows()
 
 
+def kv_daily_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each UTC day's puts into a table of current values in ``out_dir``; returns what each day changed.
+
+    A day's latest put of a key is inserted, replaces the stored value if its
+    ``seq`` is larger, or is dropped.  Each day is one batch of the table.
+    """
+    out = out_dir or work_path(spark, "kv_daily_merge")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    puts = read_table(spark, base_dir, "kv_ops").where("op = 'put'").withColumn("day", day)
+    merged = puts.groupBy("k", "day").agg(F.max_by(F.struct("v", "seq"), "seq").alias("_b")).select("k", "day", "_b.*")
+    table = StreamTable(spark, out, "k string, v string, seq bigint, day date", ("k",), newest="seq")
+    table.add_batches(merged, F.unix_date("day"))
+    # one row per key and day
+    earlier = Window.partitionBy("k").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    steps = table.batches().select("day", "seq", F.max("seq").over(earlier).alias("stored"))
+    days = steps.groupBy("day").agg(F.count_if(F.col("stored").isNull()).alias("inserted"), F.count_if(F.col("seq") > F.col("stored")).alias("updated"))
+    return days.withColumn("total_keys", F.sum("inserted").over(Window.orderBy("day")))
+
+
 def kv_snapshot_as_of(spark: SparkSession, base_dir: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
     """Each key's value as of ``at``: the largest-seq put with ``ts <= at``."""
     ops = operations(spark, base_dir).where(F.col("ts") <= F.lit(at))

@@ -132,3 +132,43 @@ def predict_next_words(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = tokenized_lines(spark, base_dir)
     model = next_word_model_from_counts(count_ngrams(lines), order="count")
     return predict_next(lines, model)
+
+
+def next_word_model_lookup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each typed phrase with the words that the stored model suggests after it, most probable first."""
+    out = out_dir or work_path(spark, "next_word_model_lookup")
+    write_model(next_word_model_from_counts(ngram_counts_frame(spark, base_dir), order="count"), out)
+    typed = read_table(spark, base_dir, "typed_phrases").select(
+        "request_id", F.coalesce(F.array_join(word_tokens(F.col("typed")), " "), F.lit("")).alias("phrase")
+    )
+    found = F.transform(F.map_entries("words"), lambda e: F.struct((-e["value"]).alias("less"), e["key"].alias("word")))
+    ranked = F.transform(F.array_sort(found), lambda e: F.struct(e["word"].alias("word"), (-e["less"]).alias("probability")))
+    model = spark.read.parquet(out).select("phrase", ranked.alias("words"))
+    none = F.array().cast("array<struct<word:string,probability:double>>")
+    return typed.join(model, "phrase", "left").select("request_id", "phrase", F.coalesce("words", none).alias("words"))
+
+
+def next_word_model_accuracy(spark: SparkSession, base_dir: str, held_out: int = 10) -> DataFrame:
+    """How often the model suggests the word that follows, on every ``held_out``-th line, by number of words before it.
+
+    The model is built from the other lines only.
+    """
+    lines = tokenized_lines(spark, base_dir)
+    test = F.coalesce(F.col("line_id") % held_out == 0, F.lit(False))
+    model = next_word_model_from_counts(count_ngrams(lines.where(~test)), order="count")
+    # at most five words for each phrase, best first
+    entry = F.struct((-F.col("cnt")).alias("less"), "word")
+    stored = model.groupBy("phrase").agg(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["word"]).alias("words"))
+    runs = lines.where(test).select(F.explode(ngrams(F.col("tokens"), PHRASE_WORDS + 1)).alias("run")).where(F.contains("run", F.lit(" ")))
+    targets = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).select(
+        F.regexp_extract("run", "^(.*) ", 1).alias("phrase"), F.substring_index("run", " ", -1).alias("word"), "n"
+    )
+    checked = targets.join(stored, "phrase", "left").withColumn("context_words", F.size(F.split("phrase", " ")))
+    total = lambda hit: F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).cast("bigint")
+    counted = checked.groupBy("context_words").agg(
+        total(F.lit(True)).alias("targets"), total(F.col("words").isNotNull()).alias("covered"),
+        total(F.get("words", 0) == F.col("word")).alias("top1"), total(F.array_contains("words", F.col("word"))).alias("top5"),
+    )
+    sizes = spark.range(1, PHRASE_WORDS + 1).select(F.col("id").cast("int").alias("context_words"))
+    zero = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return sizes.join(counted, "context_words", "left").select("context_words", *[zero(c) for c in ("targets", "covered", "top1", "top5")])

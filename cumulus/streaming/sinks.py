@@ -73,6 +73,15 @@ class StreamTable:
             new = updates.withColumns({"whole": F.lit(False), "batch": F.lit(batch).cast("bigint")})
             self._write(self._newest(self._stored(batch - 1).unionByName(new)), f"whole=true/batch={batch}")
 
+    def add_batches(self, updates: DataFrame, number: Column) -> None:
+        """Store rows of several batches at once, in place of all that the table had."""
+        rows = updates.select(*self._columns(), F.lit(False).alias("whole"), number.cast("bigint").alias("batch"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("whole", "batch").parquet(self.path)
+
+    def batches(self) -> DataFrame:
+        """All stored rows, older ones of a key included."""
+        return self._stored(None).select(*self._columns())
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (writer.partitionBy(self.part) if self.part else writer).parquet(f"{self.path}/{folder}")

@@ -15,6 +15,7 @@ SCHEMAS = {
     "friend_links": "src bigint, dst bigint",
     "photos": "user_id bigint, photo_time string, url string",
     "text_lines": "line_id bigint, line string",
+    "typed_phrases": "request_id bigint, typed string",
     "wiki_articles": "doc_id bigint, title string, revised_at timestamp, body string",
     "server_metrics": "metric string, fleet string, instance_id string, ts timestamp, value double",
     "kv_ops": "seq bigint, ts timestamp, k string, op string, v string",

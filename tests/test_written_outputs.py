@@ -11,6 +11,7 @@ from cumulus.operators.bandjoin import range_join
 from cumulus.plans import catalog, changelog, lookups, ngrams, pageviews, social
 from cumulus.sources import writers
 from cumulus.sources.raw import read_pagecount_files
+from cumulus.streaming.sinks import StreamTable
 from tests.tables import write_tables
 
 TS = dt.datetime(2024, 11, 5, 1, 0)
@@ -114,3 +115,24 @@ def test_a_common_value_spans_several_files(spark, scratch):
     songs = spark.range(4000).select(F.lit(2.5).alias("duration"), F.col("id").cast("string").alias("track_id"))
     writers.write_sorted(songs, f"{scratch}/songs", "duration", "track_id", 8)
     assert len(glob.glob(f"{scratch}/songs/*.parquet")) >= 6
+
+
+def test_typed_phrases_get_the_stored_suggestions(spark, scratch):
+    text = [(i, "red fox runs") for i in range(1, 4)] + [(i, "red dog") for i in range(11, 18)] + [(10, "Red fox, red dog"), (20, "red cat")]
+    typed = [(1, " RED! "), (2, None), (3, "red... fox"), (4, "12"), (5, "a b c d e")]
+    base = write_tables(spark, scratch, text_lines=text, typed_phrases=typed)
+    found = {r.request_id: (r.phrase, [tuple(w) for w in r.words]) for r in ngrams.next_word_model_lookup(spark, base).collect()}
+    assert found == {1: ("red", [("dog", 8 / 12), ("fox", 4 / 12)]), 2: ("", []), 3: ("red fox", [("runs", 1.0)]), 4: ("", []), 5: ("a b c d e", [])}
+    # held out: red>fox, fox>red, red>dog, red>cat; red fox>red, fox red>dog; red fox red>dog
+    rows = sorted(tuple(r) for r in ngrams.next_word_model_accuracy(spark, base).collect())
+    assert rows == [(1, 4, 4, 1, 2), (2, 2, 1, 0, 0), (3, 1, 0, 0, 0), (4, 0, 0, 0, 0)]
+
+
+def test_days_merge_into_current_values(spark, scratch):
+    day = lambda d: dt.datetime(2024, 11, d, 23, 59, tzinfo=dt.timezone.utc)
+    ops = [(1, day(1), "a", "put", "x"), (9, day(1), "b", "put", "late"), (3, day(2), "a", "put", "x"), (4, day(2), "b", "put", "old"), (5, day(2), "c", "put", None), (6, day(3), "c", "get", None), (7, day(4), "a", "put", ""), (8, day(4), "a", "PUT", "no")]
+    base = write_tables(spark, scratch, kv_ops=ops)
+    out = changelog.kv_daily_merge(spark, base, f"{scratch}/values")
+    assert sorted(tuple(r) for r in out.collect()) == [(dt.date(2024, 11, 1), 2, 0, 2), (dt.date(2024, 11, 2), 1, 1, 3), (dt.date(2024, 11, 4), 0, 1, 3)]
+    table = StreamTable(spark, f"{scratch}/values", "k string, v string, seq bigint, day date", ("k",), newest="seq")
+    assert sorted((r.k, r.v, r.seq) for r in table.rows().collect()) == [("a", "", 7), ("b", "late", 9), ("c", None, 5)]
