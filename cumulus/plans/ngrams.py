@@ -25,7 +25,11 @@ PHRASE_WORDS = 4
 
 
 def tokenized_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = read_table(spark, base_dir, "text_lines")
+    return tokenize(read_table(spark, base_dir, "text_lines"))
+
+
+def tokenize(lines: DataFrame) -> DataFrame:
+    """``line_id`` and ``tokens`` of stored lines or of ``read_lines``."""
     return lines.select("line_id", word_tokens(F.col("line")).alias("tokens"))
 
 

@@ -41,11 +41,6 @@ def read_articles(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def split_text_lines(df: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """One row per line of a text column: ``(id_col, line_no, line)``, lines split on CR/LF."""
-    return df.select(id_col, F.posexplode(F.split(F.col(text_col), r"\r\n|\r|\n", -1)).alias("line_no", "line"))
-
-
 def read_sql_table(
     spark: SparkSession,
     url: str,

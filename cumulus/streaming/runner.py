@@ -21,8 +21,9 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = batch.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet"):
+    first = batch.select("_metadata.file_path").first()
+    file = first[0] if first else next(iter(batch.inputFiles()), "")
+    if file.endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return reader.parquet(path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cumulus.operators.bandjoin import range_join
 from cumulus.plans import catalog, changelog, lookups, ngrams, pageviews, social
 from cumulus.sources import writers
-from cumulus.sources.raw import read_pagecount_files
+from cumulus.sources.raw import read_lines, read_pagecount_files
 from cumulus.streaming.sinks import StreamTable
 from tests.tables import write_tables
 
@@ -136,3 +136,10 @@ def test_days_merge_into_current_values(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [(dt.date(2024, 11, 1), 2, 0, 2), (dt.date(2024, 11, 2), 1, 1, 3), (dt.date(2024, 11, 4), 0, 1, 3)]
     table = StreamTable(spark, f"{scratch}/values", "k string, v string, seq bigint, day date", ("k",), newest="seq")
     assert sorted((r.k, r.v, r.seq) for r in table.rows().collect()) == [("a", "", 7), ("b", "late", 9), ("c", None, 5)]
+
+
+def test_ngrams_start_from_a_text_file(spark, scratch):
+    with open(f"{scratch}/corpus.txt", "w", encoding="utf-8") as file:
+        file.write("red fox\nRed dog\n\n")
+    counts = ngrams.count_ngrams(ngrams.tokenize(read_lines(spark, f"{scratch}/corpus.txt")))
+    assert {r.ngram: r.cnt for r in counts.collect()} == {"red": 2, "fox": 1, "dog": 1, "red fox": 1, "red dog": 1}
