@@ -222,16 +222,16 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "junk") ->
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for series in texts:
-            batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(series, type=pa.large_string())], names=["text"])
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            batch = pa.RecordBatch.from_arrays([column], names=["text"])
             parts = [np.zeros(0)]
             for part in small_batches([batch], "text"):
                 own = Texts.of(part.column("text"))
                 parts.append(np.where(np.diff(own.offsets) > 0, _scores(own, weights.value), 0.0))
-            yield pd.Series(np.concatenate(parts))
+            yield pa.array(np.concatenate(parts))
 
-    return docs.withColumn(column, F.pandas_udf(score, "double")(docs["text"]))
+    return docs.withColumn(column, F.arrow_udf(score, "double")(docs["text"]))
 
 
 def keep_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -28,7 +28,7 @@ _PLAIN_WORD = r"^[!-~À-ÖØ-öø-įıĴ-ňŊ-ž]+$"
 _PIECES = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
 _SYMBOLS = r"([!-/:-@\[-`{-~]+)"
 #: Pieces a worker remembers; it starts afresh when there are more.
-_MAX_PIECES = 2_000_000
+_MAX_PIECES = 500_000
 #: Pieces encoded in one call, joined by spaces.
 _PIECES_PER_CALL = 200
 
@@ -126,7 +126,7 @@ def ids_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 6_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``max_bytes`` of text, or one row, to bound a task's memory."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -136,6 +136,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int =
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             # copied, as some Arrow functions read slices wrongly
             yield batch.take(pa.array(np.arange(first, last)))
+            pa.default_memory_pool().release_unused()  # idle workers share the executor's memory
             first = last
 
 
