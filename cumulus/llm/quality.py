@@ -31,6 +31,16 @@ LABELLERS = ("shouting", "symbols", "marks", "lists", "echo", "loops", "monotony
 _FEATURES = 1 << 14
 _ECHO, _LOOP, _BIAS = _FEATURES - 3, _FEATURES - 2, _FEATURES - 1
 
+#: Sentence ends and other punctuation of scripts without case.
+_CASELESS_STOPS = "؟۔।॥。！？።။។"
+_CASELESS_PAUSES = "،؛、，：；・「」『』（）《》〈〉【】“”‘’…—־׳״་፣፤၊"
+#: Signs that belong to the letter before them: accents, vowel signs and joiners.
+_SIGNS = r"\p{M}\x{200c}\x{200d}"
+#: What ordinary texts are made of, for use in a character class.
+_ORDINARY = rf"\p{{L}}\p{{N}}{_SIGNS}.,;:!?'\"(){_CASELESS_STOPS}{_CASELESS_PAUSES}-"
+#: A word in a script without case; where words aren't spaced, it is a whole phrase with its punctuation.
+_CASELESS = rf"^[{_ORDINARY}]*\p{{Lo}}[{_ORDINARY}]*$"
+
 #: Documents that the linear scorer is fitted on, about.
 SAMPLE_ROWS = 20_000
 
@@ -81,7 +91,7 @@ def votes(texts: Texts) -> np.ndarray:
     n = np.diff(texts.offsets)
     words = np.maximum(n, 1)
     letters = np.maximum(texts.count(r"\p{L}"), 1)
-    plain = texts.having(r"^[(\"'¿¡]?\p{L}?\p{Ll}*[)\"']?[.,;:!?]?$") / words
+    plain = texts.having(rf"^[(\"'¿¡]?(?:\p{{L}}[{_SIGNS}]*)?(?:\p{{Ll}}[{_SIGNS}]*)*[)\"']?[.,;:!?]?$|{_CASELESS}") / words
     echo, loop = sums(texts.echo.astype(np.int64), texts.offsets) / words, sums(texts.loop.astype(np.int64), texts.offsets) / words
     # the most words that one word may be of a text: natural texts stay far below
     text = np.repeat(np.arange(len(n)), n)
@@ -89,14 +99,14 @@ def votes(texts: Texts) -> np.ndarray:
     most = np.zeros(len(n))
     most[top.index.to_numpy(dtype=np.int64)] = top.to_numpy()
     capitals = texts.count(r"\p{Lu}") / letters
-    stops = texts.having(r"\p{L}[.!?]$") / words
+    stops = texts.having(rf"\p{{L}}[{_SIGNS}]*[.!?{_CASELESS_STOPS}]$") / words
     varied = (echo < 0.1) & (loop < 0.3)
     long = n >= 8
     return np.stack([
         _junk_if(long & (capitals > 0.5)),
-        _junk_if(long & (texts.count(r"[^\s\p{L}\p{N}.,;:!?'\"()-]") / (letters + n) > 0.05)),
-        _junk_if(long & (texts.having(r"[^\p{L}\p{N}.)\"']{2}$") / words > 0.2)),
-        _junk_if(long & (texts.having(r"^[^\p{L}\p{N}]+$") / words > 0.1)),
+        _junk_if(long & (texts.count(rf"[^\s{_ORDINARY}]") / (letters + n) > 0.05)),
+        _junk_if(long & (texts.having(rf"[^\p{{L}}\p{{N}}{_SIGNS}{_CASELESS_STOPS}{_CASELESS_PAUSES}.)\"']{{2}}$") / words > 0.2)),
+        _junk_if(long & (texts.having(rf"^[^\p{{L}}\p{{N}}{_CASELESS_STOPS}]+$") / words > 0.1)),
         _junk_if((n >= 20) & (echo > 0.2)),
         _junk_if((n >= 20) & (loop > 0.4)),
         _junk_if((n >= 20) & (most / words > 0.3)),
@@ -125,8 +135,10 @@ def reliabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) ->
 
 
 def _word_features(distinct: pa.Array) -> np.ndarray:
-    """Hash of each word's shape: runs of small letters, capitals and digits become a, A and 0."""
-    shape = pc.replace_substring_regex(pc.replace_substring_regex(pc.replace_substring_regex(distinct, r"\p{Ll}+", "a"), r"\p{Lu}+", "A"), r"\p{N}+", "0")
+    """Hash of each word's shape: runs of small letters, capitals and digits become a, A and 0, ordinary words in scripts without case a."""
+    shape = distinct
+    for pattern, sign in ((_CASELESS, "a"), (rf"(?:[\p{{Ll}}\p{{Lo}}][{_SIGNS}]*)+", "a"), (rf"(?:\p{{Lu}}[{_SIGNS}]*)+", "A"), (r"\p{N}+", "0")):
+        shape = pc.replace_substring_regex(shape, pattern, sign)
     coded = pc.dictionary_encode(shape)
     hashed = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object)) % np.uint64(_FEATURES - 3)
     return hashed.astype(np.int64)[coded.indices.to_numpy(zero_copy_only=False)] if len(distinct) else np.zeros(0, dtype=np.int64)

@@ -1,7 +1,10 @@
+import random
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cumulus.llm.quality import CLEAN, JUNK, SILENT, fit_quality, keep_quality, reliabilities, score_quality
+from cumulus.llm.quality import CLEAN, JUNK, SILENT, Texts, fit_quality, keep_quality, reliabilities, score_quality, votes
 from tests.llm.tables import documents, odd_rows
 
 
@@ -15,6 +18,38 @@ def test_held_out_accuracy(spark, sf001):
     assert len(junk) > 40 and np.mean(junk) >= 0.9
 
 
+# ordinary sentences, made up for the test
+CASELESS = {
+    "ar": ["ذهب الولد إلى المدرسة في الصباح.", "هل قرأت الكتاب الجديد، أم لا؟", "كان الطقس جميلا والسماء صافية فوق المدينة.", "تعمل أختي في مكتبة كبيرة قرب النهر."],
+    "fa": ["او هر روز به کتاب‌خانه می‌رود.", "آیا شما این خانه را می‌شناسید؟", "ما دیروز در باغ، زیر درخت‌ها نشسته بودیم.", "بچه‌ها با هم آواز می‌خوانند."],
+    "he": ["הילד הלך לבית הספר בבוקר.", "האם קראת את הספר החדש, או לא?", "מזג האוויר היה נעים והשמיים היו בהירים.", "אחותי עובדת בספרייה גדולה ליד הנהר."],
+    "hi": ["लड़का सुबह स्कूल में पढ़ने जाता है।", "क्या तुमने यह नई किताब पढ़ी है?", "शहर में आज मौसम अच्छा है और लोग बाहर घूम रहे हैं ।", "मेरी बहन नदी के पास रहती है।"],
+    "ko": ["아이는 아침에 학교에 갔습니다.", "새 책을 읽어 보았습니까?", "오늘은 날씨가 맑고 하늘이 푸릅니다.", "누나는 강가의 큰 도서관에서 일합니다."],
+    "zh": ["孩子早上去学校，下午回家。", "你读过这本2020年出版的新书吗？", "“今天天气很好，”她说，“我们去河边吧。”", "我姐姐在一个很大的图书馆工作。"],
+    "th": ["เด็กไปโรงเรียนในตอนเช้า", "คุณอ่านหนังสือเล่มใหม่แล้วหรือยัง", "วันนี้อากาศดีและท้องฟ้าแจ่มใส", "พี่สาวของฉันทำงานในห้องสมุดใหญ่"],
+}
+
+
+def test_clean_texts_in_scripts_without_case_are_kept(spark, sf001):
+    rng = random.Random(6)
+    text = lambda said: " ".join(rng.sample(said, 4))
+    held_out = [(f"{lang} {i}", text(said)) for lang, said in CASELESS.items() for i in range(20)]
+    latin = spark.read.parquet(f"{sf001}/documents.parquet").select("text")
+    mixed = latin.union(spark.createDataFrame([(text(said),) for said in CASELESS.values() for _ in range(60)], "text string"))
+    for docs in (latin, mixed):
+        found = score_quality(spark.createDataFrame(held_out, "name string, text string"), fit_quality(docs)).collect()
+        assert [r.name for r in found if r.junk >= 0.5] == []
+
+
+def test_junk_in_scripts_without_case_is_still_found():
+    # deliberately corrupted text, made up for the test
+    marked = " ".join(f"{word}$$$" for word in " ".join(CASELESS["ar"]).split())
+    plain = " ".join(CASELESS["hi"])
+    cast = votes(Texts.of(pa.array([marked, plain])))
+    assert JUNK in cast[0] and CLEAN not in cast[0]
+    assert CLEAN in cast[1] and JUNK not in cast[1]
+
+
 def test_reliable_labellers_are_told_from_poor_ones():
     rng = np.random.default_rng(2)
     junk = rng.random(20_000) < 0.3
