@@ -151,15 +151,15 @@ def _scores(texts: Texts, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(sums(each, texts.offsets) / words + weights[_BIAS], -30, 30)))
 
 
-def _fit(features: np.ndarray, values: np.ndarray, owner: np.ndarray, labels: np.ndarray, rounds: int = 400) -> np.ndarray:
-    """Logistic regression with soft labels by accelerated gradient descent; rows as (owner, feature, value)."""
+def _fit(features: np.ndarray, values: np.ndarray, owner: np.ndarray, labels: np.ndarray, times: np.ndarray, rounds: int = 400) -> np.ndarray:
+    """Logistic regression with soft labels by accelerated gradient descent; rows as (owner, feature, value), each owner counted ``times``."""
     weights, step = np.zeros(_FEATURES), np.zeros(_FEATURES)
     scale = np.zeros(_FEATURES)
-    np.add.at(scale, features, values**2)
+    np.add.at(scale, features, times[owner] * values**2)
     scale = np.maximum(scale, 1.0)
     for _ in range(rounds):
         odds = np.bincount(owner, values * weights[features], minlength=len(labels))
-        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels
+        error = times * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels)
         slope = np.bincount(features, values * error[owner], minlength=_FEATURES) + 0.01 * weights
         step = 0.9 * step - slope / scale
         weights = weights + step
@@ -176,11 +176,13 @@ class QualityModel:
 def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the classifier on ``text``.
 
-    All documents count for the labellers' reliabilities.  The scorer is
-    fitted on about ``sample_rows`` of them, chosen by a hash of the text.
+    All documents with a text count for the labellers' reliabilities.  The
+    scorer is fitted on a sample that stands for about ``sample_rows`` of
+    them.  It has each chosen text once, weighted by how many copies such a
+    sample would have, so it stays small however often a text occurs.
     """
-    spark, width = docs.sparkSession, len(LABELLERS)
-    texts = docs.select(docs["text"].alias("text"))
+    width = len(LABELLERS)
+    texts = docs.select(docs["text"].alias("text")).where(F.col("text").isNotNull())
 
     def cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -196,8 +198,16 @@ def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel
 
     label_of = dict(zip(codes.tolist(), chance.tolist()))
 
+    def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # no more than the chosen texts
+        for batch in batches:
+            keys = batch.column("key").to_pylist()
+            new = {key: row for row, key in reversed(list(enumerate(keys))) if key not in seen}
+            seen.update(new)
+            yield batch.take(pa.array(sorted(new.values()), pa.int64()))
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(unseen(batches), "text"):
             own = Texts.of(batch.column("text"))
             codes = votes(own) @ 3 ** np.arange(width)
             n = np.diff(own.offsets)
@@ -210,19 +220,25 @@ def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel
             at, kind = rows.index.get_level_values(0).to_numpy(dtype=np.int64), rows.index.get_level_values(1).to_numpy(dtype=np.int64)
             starts = np.searchsorted(at, np.arange(len(n) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([label_of[c] for c in codes.tolist()], pa.float64()), pa.ListArray.from_arrays(starts, pa.array(kind)),
+                [batch.column("key"), batch.column("times"), pa.array([label_of[c] for c in codes.tolist()], pa.float64()), pa.ListArray.from_arrays(starts, pa.array(kind)),
                  pa.ListArray.from_arrays(starts, pa.array(rows.to_numpy() / np.maximum(n, 1)[at]))],
-                names=["junk", "features", "shares"],
+                names=["key", "times", "junk", "features", "shares"],
             )
 
-    share = sample_rows / max(1.0, counts.sum())
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
-    sample = chosen.mapInArrow(features, "junk double, features array<bigint>, shares array<double>").collect()
-    sizes = [len(r[1]) for r in sample]
+    # a text is chosen by its hash, with the chance that its copies give it
+    copies = F.col("n") * min(1.0, sample_rows / max(1.0, counts.sum()))
+    chosen = texts.groupBy(F.xxhash64("text").alias("key")).agg(F.count(F.lit(1)).alias("n")).where(
+        F.pmod("key", F.lit(1 << 30)) < copies * (1 << 30)
+    ).select("key", F.greatest(copies, F.lit(1.0)).alias("times"))
+    # about sample_rows keys at most
+    drawn = texts.select("text", F.xxhash64("text").alias("key")).join(F.broadcast(chosen), "key")
+    found = drawn.mapInArrow(features, "key bigint, times double, junk double, features array<bigint>, shares array<double>")
+    sample = sorted(found.dropDuplicates(["key"]).drop("key").collect())
+    sizes = [len(r[2]) for r in sample]
     owner = np.concatenate([np.repeat(np.arange(len(sample)), sizes), np.arange(len(sample))]).astype(np.int64)
-    kinds = np.concatenate([*[np.array(r[1], dtype=np.int64) for r in sample], np.full(len(sample), _BIAS)]).astype(np.int64)
-    shares = np.concatenate([*[np.array(r[2], dtype=float) for r in sample], np.ones(len(sample))])
-    weights = _fit(kinds, shares, owner, np.array([r[0] for r in sample], dtype=float))
+    kinds = np.concatenate([*[np.array(r[2], dtype=np.int64) for r in sample], np.full(len(sample), _BIAS)]).astype(np.int64)
+    shares = np.concatenate([*[np.array(r[3], dtype=float) for r in sample], np.ones(len(sample))])
+    weights = _fit(kinds, shares, owner, np.array([r[1] for r in sample], dtype=float), np.array([r[0] for r in sample], dtype=float))
     return QualityModel(dict(zip(LABELLERS, accuracy.round(4).tolist())), junk, weights)
 
 

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cumulus.llm import quality
 from cumulus.llm.quality import CLEAN, JUNK, SILENT, Texts, fit_quality, keep_quality, reliabilities, score_quality, votes
-from tests.llm.tables import documents, odd_rows
+from tests.llm.tables import documents, odd_rows, words
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -62,6 +63,18 @@ def test_reliable_labellers_are_told_from_poor_ones():
     assert ((chance[at.ravel()] > 0.5) == junk).mean() > 0.93
 
 
+def test_sample_is_bounded_by_distinct_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, None) for i in range(2000)] + [(i, "one very common text") for i in range(2000)] + [(i, words(rng, 12)) for i in range(2000)]
+    fits = []
+    fit = quality._fit
+    monkeypatch.setattr(quality, "_fit", lambda *args: fits.append(args) or fit(*args))
+    fit_quality(documents(spark, rows), sample_rows=200)
+    labels, times = fits[0][3:5]
+    # half of the texts are copies of one, so it counts for half of the sample
+    assert 50 < len(labels) < 150 and sorted(times)[-2:] == [1, 100]
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     docs = documents(spark, rows).withColumn("junk", F.lit("clash"))
