@@ -5,7 +5,7 @@ assistant's and bear loss, while all others appear as users under their own
 names.  So one dialogue of n speakers gives n training examples.
 
 A very long conversation is rendered in parts of consecutive turns, so no
-task ever holds more than ``PART`` turn numbers of it.
+row holds more than ``PART`` turn numbers of it and the narrator's opening.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def _unmarked(text: Column) -> Column:
 
 
 def render_perspectives(turns: DataFrame, speaker: str = "role", narrator: str = "system") -> DataFrame:
-    """One row per conversation part and speaker in it.
+    """One row per conversation part and speaker of the conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the speaker's name.
     Columns: ``conv_id``, ``part``, ``perspective`` (who is the assistant),
@@ -33,8 +33,11 @@ def render_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
     (``start`` and exclusive ``end`` in code points of what bears loss: the
     assistant's words with the marker that ends them).
 
-    The narrator's turns set the scene: they stay system turns for everyone,
-    and a part in which nobody else speaks gives no row.  Repeated rows count
+    A speaker who is silent in a part has a row for it without a mask, so each
+    perspective covers the whole dialogue.  The narrator's turns set the
+    scene: they stay system turns for everyone, those up to the first turn of
+    anyone else open every later part too, and a conversation in which nobody
+    else speaks gives no row.  Repeated rows count
     once; turns with one number go by speaker and text, and a null number
     comes first.  A null text is an empty turn, a null speaker is named
     ``unknown``.  Turns without a ``conv_id`` belong to no dialogue: each is
@@ -44,11 +47,28 @@ def render_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
     name = F.when(F.trim(name) == "", "unknown").otherwise(F.regexp_replace(name, r"\s+", "_"))
     own = turns.select("conv_id", F.col("turn").cast("bigint").alias("turn"), name.alias("speaker"), _unmarked(F.col("text")).alias("text")).distinct()
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "text"))
-    parts = own.groupBy("conv_id", alone.alias("alone"), F.floor(F.col("turn") / PART).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said")
+    said = F.struct("turn", "speaker", "text")
+    own = own.select("conv_id", alone.alias("alone"), F.coalesce(F.floor(F.col("turn") / PART), F.lit(0)).alias("part"), said.alias("t"))
+
+    # what the parts of a long conversation must know of each other
+    other = name != narrator
+    number = F.col("turn").cast("bigint")
+    heard = turns.where(F.col("conv_id").isNotNull()).groupBy(
+        "conv_id", F.coalesce(F.floor(number / PART), F.lit(0)).alias("part"), F.when(other, name).alias("speaker")
+    ).agg(F.min(F.when(other, F.coalesce(number, F.lit(-(2**63))))).alias("first"))
+    long = heard.groupBy("conv_id").agg(
+        F.min("first").alias("first"), F.collect_set("part").alias("parts"), F.collect_set("speaker").alias("speakers")
+    ).where(F.size("parts") > 1)
+    opening = own.where(F.col("t.speaker") == narrator).join(long, "conv_id").where(
+        F.coalesce(F.col("t.turn"), F.lit(-(2**63))) <= F.col("first")
+    ).select("conv_id", "alone", F.explode(F.filter("parts", lambda p: p > F.col("part"))).alias("part"), "t")
+    cast = long.select("conv_id", F.explode("parts").alias("part"), "speakers")
+
+    parts = own.unionByName(opening).unionByName(cast, allowMissingColumns=True).groupBy("conv_id", "alone", "part").agg(
+        F.sort_array(F.collect_list("t")).alias("said"), F.first("speakers", ignorenulls=True).alias("speakers")
     )
-    speakers = F.array_distinct(F.filter(F.transform("said", lambda t: t["speaker"]), lambda s: s != narrator))
-    views = parts.select("*", F.explode(speakers).alias("perspective"))
+    present = F.array_distinct(F.filter(F.transform("said", lambda t: t["speaker"]), lambda s: s != narrator))
+    views = parts.select("conv_id", "part", "said", F.explode(F.coalesce("speakers", present)).alias("perspective"))
 
     def turn(t: Column) -> Column:
         mine = t["speaker"] == F.col("perspective")
@@ -66,7 +86,7 @@ def render_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
         return F.struct((end + 1).alias("at"), F.concat(done["mask"], spans).alias("mask"))
 
     return views.select(
-        "conv_id", F.coalesce("part", F.lit(0)).alias("part"), "perspective", F.size("said").alias("turns"),
+        "conv_id", "part", "perspective", F.size("said").alias("turns"),
         F.array_join(F.transform("shown", lambda t: F.concat(t["head"], t["body"], F.lit("\n"))), "").alias("text"),
         F.aggregate("shown", nothing, add)["mask"].alias("mask"),
     )

@@ -40,5 +40,18 @@ def test_odd_turns(spark, monkeypatch):
         assert all(r.text[: m.start].endswith("<|im_start|>assistant\n") and r.text[: m.end].endswith(chat.END) for m in r.mask)
 
 
+def test_every_perspective_covers_a_long_dialogue(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART", 10)
+    # made-up chat turns: bob speaks once, carl only at the end
+    rows = [(1, 0, "system", "be kind"), (1, 1, "bob", "hi"), *[(1, i, "ann", str(i)) for i in range(2, 34)], (1, 34, "carl", "bye")]
+    rows += [(1, 15, "system", "later"), (2, 0, "system", "alone"), (2, 30, "system", "still alone")]
+    out = render_perspectives(spark.createDataFrame(rows, TURNS)).collect()
+    assert sorted((r.conv_id, r.perspective, r.part) for r in out) == [(1, s, p) for s in ("ann", "bob", "carl") for p in range(4)]
+    for r in out:
+        assert r.text.startswith("<|im_start|>system\nbe kind<|im_end|>\n") and r.text.count("be kind") == 1
+        assert ("later" in r.text) == (r.part == 1) and r.text.count(chat.START) == r.turns
+    assert {r.perspective: len(r.mask) for r in out if r.part == 3} == {"ann": 4, "bob": 0, "carl": 1}
+
+
 def test_empty_table(spark):
     assert render_perspectives(spark.createDataFrame([], TURNS)).count() == 0
