@@ -2,14 +2,14 @@
 
 Email addresses, IP addresses, payment cards and phone numbers have fixed
 patterns; their matches always count.  Other spans only might be private:
-long codes and long numbers.  A pattern labeller, two gazetteers of words
+long codes, long numbers and values that a word like "password" announces.  A pattern labeller, two gazetteers of words
 near the span, a context labeller and two labellers of its form vote on each.
 Expectation-maximisation over the counts of all vote patterns in the corpus
 estimates how reliable each labeller is, and the resulting probabilities
 train the logistic classifier that decides on the spans.
 
 All work on texts and spans is done by Spark's own functions.  What reaches
-the driver are counts by vote pattern, at most 2 * 3 ** 6 * 4 rows.
+the driver are counts by vote pattern, at most 3 * 3 ** 6 * 4 rows.
 """
 
 from __future__ import annotations
@@ -29,12 +29,21 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"  # shorter ones can't be cards
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 CODE = r"(?:\G|(?<![A-Za-z0-9_/+-]))[A-Za-z0-9_/+-]{20,}+"
-NUMBER = r"(?:\G|(?<![0-9]))[0-9](?:[\x20.-]?[0-9]){8,}+"
+AREA = r"\([0-9]{1,5}\)[\x20.-]?[0-9](?:[\x20.-]?[0-9]){4,}+"  # a number with its area code in brackets
+NUMBER = AREA + r"|(?:\G|(?<![0-9]))[0-9](?:[\x20.-]?[0-9]){8,}+"
 
 #: Words that announce something private, and words that announce something else.
 PRIVATE_WORDS = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "bearer", "auth", "credential", "ssn", "card", "account", "iban", "passport", "phone", "tel", "mobile")
 PUBLIC_WORDS = ("isbn", "issn", "doi", "commit", "sha", "md5", "version", "page", "pages", "total", "sum", "http", "https", "www", "path")
 
+# What follows such a word and = or :, up to the closing quote if there is one.
+# The first two conditions are cheap and rule out nearly all places.
+_SAYS = r"[\"']?[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?"
+ANNOUNCED = (
+    r"(?<=[=:\x20\t\"'])(?<=[=:][\x20\t]{0,3}[\"']?)(?<=(?i:" + "|".join(PRIVATE_WORDS) + ")" + _SAYS + ")"
+    r"(?:(?<=\")[^\"\r\n]{4,100}(?=\")|(?<=')[^'\r\n]{4,100}(?=')|[^\s\"'<>,;]{3,}[^\s\"'<>,;.)])"
+)
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "code", "number")
 PRIVATE, HARMLESS, SILENT = 1, 0, 2
@@ -92,23 +101,29 @@ def _votes(span: Column) -> Column:
     wordlike = value.rlike("[A-Za-z]{12}")
     say = lambda private, harmless=None: F.when(private, str(PRIVATE)).otherwise(F.when(harmless, str(HARMLESS)).otherwise(str(SILENT)) if harmless is not None else str(SILENT))
     size = F.length(value)
+    announced = code & ~value.rlike("^[A-Za-z0-9_/+-]{20,}$")
+    area = ~code & value.startswith("(")
     return F.concat(
-        say(F.when(code, (digits > 5) & value.rlike("[A-Za-z]")).otherwise(digits.between(13, 19)), F.when(code, digits == 0).otherwise(digits < 9)),
+        F.when(announced, say(value.rlike("[^A-Za-z]"), value.rlike("^[A-Z]?[a-z]+$"))).when(area, say(digits.between(7, 15))).otherwise(say(F.when(code, (digits > 5) & value.rlike("[A-Za-z]")).otherwise(digits.between(13, 19)), F.when(code, digits == 0).otherwise(digits < 9))),
         say(near(PRIVATE_WORDS)),
         say(F.lit(False), near(PUBLIC_WORDS)),
         say(before.rlike(r"[=:]\s*[\"']?$")),
-        say(variety >= F.when(code, 10).otherwise(6), variety <= 3),
+        say(variety >= F.when(announced, 6).when(code, 10).otherwise(6), variety <= 3),
         say(F.lit(False), wordlike),
-        F.when(code, "0").otherwise("1"),
+        F.when(announced, "2").when(code, "0").otherwise("1"),
         F.when(size < 16, "0").when(size < 24, "1").when(size < 48, "2").otherwise("3"),
     )
 
 
 def _maybe_spans(text: Column, base: Column) -> Column:
-    """Candidates that don't overlap a base span or, for numbers, a code."""
+    """Candidates that don't overlap a base span or each other."""
     apart = lambda spans: lambda s: ~F.exists(spans, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     codes = _matches(text, "code", CODE)
-    return F.concat(F.filter(codes, apart(base)), F.filter(F.filter(_matches(text, "number", NUMBER), apart(base)), apart(codes)))
+    numbers = F.filter(F.filter(_matches(text, "number", NUMBER), apart(base)), apart(codes))
+    # the start of a longer number isn't a value of its own
+    whole = lambda s: ~s["value"].rlike("^[0-9().-]+$") | apart(numbers)(s)
+    announced = F.filter(F.filter(F.filter(_matches(text, "code", ANNOUNCED), apart(base)), apart(codes)), whole)
+    return F.concat(F.array_sort(F.concat(F.filter(codes, apart(base)), announced)), F.filter(numbers, apart(announced)))
 
 
 def _spans(docs: DataFrame) -> DataFrame:
