@@ -1,14 +1,13 @@
 """Web pages in WARC files, found through an index of byte offsets.
 
-An index comes first: the place, length, URL and digest of every record
-follow from the pages' lengths alone, before any archive is written.  The
-archives then are plain files of records, one after the other, that any WARC
+Every task writes its pages as one plain file of records, which any WARC
 reader can read.  Of pages with the same content only one is stored whole; the
 others are ``revisit`` records that refer to it.
 
-To read records, select rows of the index by any condition.  Sorted by place,
-near ones are fetched together in one byte range, and the rest of the archives
-isn't touched.
+Before anything else is read, an index is written with the place, length, URL
+and digest of every record.  To read records, select rows of the index by any
+condition.  Sorted by place, near ones are fetched together in one byte range,
+and the rest of the archives isn't touched.
 """
 
 from __future__ import annotations
@@ -19,14 +18,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cumulus.session import work_path
 from cumulus.sources.tables import read_table
 from cumulus.sources.writers import written
 
-#: Bytes of one archive, about.
-ARCHIVE_BYTES = 256 << 20
 #: Pages with less content than this are always stored whole.
 LEAST_SHARED = 1000
 #: Records up to this far apart are read in one go, which reads at most so many bytes unless a record is longer.
@@ -55,16 +52,14 @@ def _shared(pages: DataFrame) -> DataFrame:
     return groups.agg(F.max("page_id").alias("first_id"), F.min("page_id").alias("_least")).where("_least < first_id").drop("_least")
 
 
-def _laid_out(pages: DataFrame, shared: DataFrame, archives: int, date: str) -> DataFrame:
-    """Each page with its archive, the text before its content (``head``) and the length of its record."""
+def _records(pages: DataFrame, shared: DataFrame, date: str) -> DataFrame:
+    """The text of each page's record, without the two line breaks that end it."""
     placed = pages.join(shared, ["digest", "size"], "left")
     whole = F.col("first_id").isNull() | F.col("page_id").isNull() | (F.col("page_id") == F.col("first_id"))
-    placed = placed.withColumn("refers_to", F.when(~whole, F.col("first_id")))
     name = lambda page: F.concat(F.lit(f"<{_RECORD}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     # a line break in a URL would end its header
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit(_END))
-    block = F.octet_length(http) + F.when(whole, F.col("size")).otherwise(0)
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(whole, "response").otherwise("revisit")),
@@ -75,21 +70,12 @@ def _laid_out(pages: DataFrame, shared: DataFrame, archives: int, date: str) ->
         F.when(~whole, F.concat(F.lit("WARC-Refers-To: "), name(F.col("first_id")))),
         F.when(~whole, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit("Content-Type: application/http;msgtype=response"),
-        F.concat(F.lit("Content-Length: "), block),
+        F.concat(F.lit("Content-Length: "), F.octet_length(http) + F.when(whole, F.col("size")).otherwise(0)),
     ]
-    head = F.concat(F.concat_ws("\r\n", *lines), F.lit(_END), http)
-    return placed.select(
-        "page_id", "url", "digest", "refers_to", "html", whole.alias("whole"), head.alias("head"),
-        (F.octet_length(head) + F.when(whole, F.col("size")).otherwise(0) + len(_END)).alias("length"),
-        F.pmod(F.xxhash64("page_id", "url", "digest"), F.lit(archives)).cast("int").alias("archive"),
-    )
-
-
-#: The order of records in an archive; pages that are equal in these have equal records.
-_ORDER = ("archive", "page_id", "url", "digest")
+    return placed.select(F.concat(F.concat_ws("\r\n", *lines), F.lit(_END), http, F.when(whole, F.col("html")).otherwise("")).alias("value"))
 
 
-def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None) -> DataFrame:
     """Write a record for each row of ``pages`` below ``path`` and return the stored index.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Of pages with equal
@@ -100,30 +86,59 @@ def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None,
     pages give an empty index.  ``date`` is written into every record; it is
     now unless given.
     """
-    spark = pages.sparkSession
     described = _described(pages)
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archives = 1 + (described.agg(F.sum("size")).first()[0] or 0) // archive_bytes
     shared = written(_shared(described), f"{path}/shared")
-    records = _laid_out(described, shared, archives, stamp)
+    # a text file whose lines end like WARC records
+    _records(described, shared, stamp).write.option("lineSep", _END).text(f"{path}/warc")
+    return written(index_archives(pages.sparkSession, f"{path}/warc"), f"{path}/index")
 
-    earlier = Window.partitionBy("archive").orderBy(*_ORDER[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    light = records.drop("html", "head").withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-    places = written(light, f"{path}/places")
 
-    # a text file whose lines end like WARC records
-    texts = records.select(*_ORDER, F.when(F.col("whole"), F.concat("head", "html")).otherwise(F.col("head")).alias("value"))
-    sorted_texts = texts.repartition("archive").sortWithinPartitions(*_ORDER).select("archive", "value")
-    sorted_texts.write.option("lineSep", _END).option("maxRecordsPerFile", 0).partitionBy("archive").text(f"{path}/warc")
-
-    if places.isEmpty():
-        return spark.createDataFrame([], INDEX)
-    files = spark.read.format("binaryFile").load(f"{path}/warc").select("path", F.col("archive").cast("int").alias("archive"))
-    index = places.join(files, "archive").select(
-        "page_id", "url", "path", "offset", F.col("length").cast("bigint").alias("length"),
-        F.when(F.col("whole"), "response").otherwise("revisit").alias("record_type"), "refers_to", F.col("digest").alias("payload_digest"),
-    )
-    return written(index, f"{path}/index")
+def index_archives(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each record of the archives in a folder, as ``INDEX`` says."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch.column("path").to_pylist():
+                rows = []
+                for fields, offset, length in headers(_open(name)):
+                    rows.append({**_described_by(fields), "path": name, "offset": offset, "length": length})
+                    if len(rows) == 10_000:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows = []
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()),
+                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string())])
+    # only names and sizes are read here, not the files
+    return spark.read.format("binaryFile").load(path).where("length > 0").select("path").mapInArrow(scan, INDEX)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+
+
+def _described_by(fields: dict[str, str]) -> dict:
+    number = lambda name: int(digits) if (digits := fields.get(name, "").removeprefix(f"<{_RECORD}").removesuffix(">")) else None
+    return {
+        "page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
+        "refers_to": number("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+    }
+
+
+def headers(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], int, int]]:
+    """Header fields, offset and length of each record of an archive, from its start."""
+    at, size, start, held = 0, file.size(), 0, b""
+    while at < size:
+        end, step = held.find(_END.encode(), at - start), RANGE
+        while end < 0:
+            start, held = at, file.read_at(min(step, size - at), at)
+            end, step = held.find(_END.encode()), 2 * step
+            if end < 0 and at + len(held) >= size:
+                raise ValueError(f"no record at byte {at}")
+        fields = _fields(held[at - start : end])
+        length = start + end - at + int(fields["Content-Length"]) + 2 * len(_END)
+        yield fields, at, length
+        at += length
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -146,18 +161,14 @@ def ranges(places: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int,
 def parse_record(record: bytes) -> dict:
     """The fields of ``READ`` from one record; a revisit has no ``payload`` but tells the size of what it refers to."""
     head, _, block = record.removesuffix(_END.encode()).partition(_END.encode())
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block.partition(_END.encode())
-    number = lambda name: int(digits) if (digits := fields.get(name, "").removeprefix(f"<{_RECORD}").removesuffix(">")) else None
+    fields = _fields(head)
+    found = _described_by(fields)
     size = int(http.decode().rsplit("Content-Length: ", 1)[1])
-    whole = fields["WARC-Type"] == "response"
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if len(block) != int(fields["Content-Length"]) or (whole and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest)):
-        raise ValueError(f"damaged record {fields.get('WARC-Record-ID')}")
-    return {
-        "page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-        "payload_bytes": size, "payload_digest": digest, "payload": payload if whole else None,
-    }
+    whole = found["record_type"] == "response"
+    if len(block) != int(fields["Content-Length"]) or (whole and (len(payload) != size or hashlib.sha1(payload).hexdigest() != found["payload_digest"])):
+        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
+    return {**found, "payload_bytes": size, "payload": payload if whole else None}
 
 
 def read_records(index: DataFrame, payload: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@ import glob
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,11 +25,12 @@ def rows():
     return out
 
 
-@pytest.mark.parametrize("archive_bytes", [20_000, 1 << 30])
-def test_round_trip(spark, scratch, archive_bytes):
+@pytest.mark.parametrize("step", [100, 8 << 20])
+def test_round_trip(spark, scratch, monkeypatch, step):
+    monkeypatch.setattr(web_archive, "RANGE", step)
     pages = rows()
     df = spark.createDataFrame([(*r, 0, "clash") for r in pages], PAGES).repartition(5)
-    index = write_archives(df, f"{scratch}/out", dt.datetime(2024, 1, 2), archive_bytes)
+    index = write_archives(df, f"{scratch}/out", dt.datetime(2024, 1, 2))
     out = read_records(index).collect()
 
     largest = {}
@@ -49,9 +51,9 @@ def test_round_trip(spark, scratch, archive_bytes):
 def test_archives_are_plain_records_in_order(spark, scratch):
     """Reading an archive from its start, by the lengths that records give of themselves, meets all records."""
     df = spark.createDataFrame([(*r, 0, "") for r in rows()], PAGES)
-    index = write_archives(df, f"{scratch}/out", archive_bytes=50_000)
+    index = write_archives(df, f"{scratch}/out")
     found = 0
-    for file in glob.glob(f"{scratch}/out/warc/archive=*/*.txt"):
+    for file in glob.glob(f"{scratch}/out/warc/*.txt"):
         data, at = open(file, "rb").read(), 0
         while at < len(data):
             head = data[at:].split(b"\r\n\r\n", 1)[0]
@@ -78,6 +80,15 @@ def test_near_records_share_a_range(monkeypatch):
     assert list(ranges([])) == []
 
 
+@pytest.mark.parametrize("step", [1, 50, 10_000])
+def test_headers_are_found_however_the_file_is_read(monkeypatch, step):
+    monkeypatch.setattr(web_archive, "RANGE", step)
+    record = lambda n: b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n" % n + b"\r\n" * (n // 2) + b"\r\n\r\n"
+    data = b"".join(record(n) for n in (0, 2, 300, 4, 20))
+    places = [(at, length) for _, at, length in web_archive.headers(pa.BufferReader(data))]
+    assert [data[at : at + length] for at, length in places] == [record(n) for n in (0, 2, 300, 4, 20)]
+
+
 def test_damage_is_noticed(spark, scratch):
     record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Target-URI: u\r\nWARC-Payload-Digest: sha1:00\r\nContent-Length: 37\r\n\r\nHTTP/1.1 200 OK\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     with pytest.raises(ValueError):
