@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.operators.graph import pagerank
+from cumulus.operators.ranking import top_k_per_group
 from cumulus.session import work_path
 from cumulus.sources import writers
 from cumulus.sources.tables import read_table
 
 UNAUTHORIZED = "Unauthorized"
+#: Followers of one user that meet that user's own follows in one task, about.
+FOLLOWERS = 10_000
 
 
 def requests_for(spark: SparkSession, base_dir: str, route: str) -> DataFrame:
@@ -150,6 +153,38 @@ def friend_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("request_id", "name", F.coalesce("photos", empty).alias("photos"))
 
 
+def suggest_friends(links: DataFrame, k: int = 10, followers: int = FOLLOWERS) -> DataFrame:
+    """``(user_id, rank, friend_id, mutual)``: for each ``src``, whom the users that it follows follow most.
+
+    ``mutual`` counts the followed users who follow the candidate.  A user is
+    never suggested to itself or to someone who follows it already.  Ties go
+    to the smaller id; loops and repeated links don't count.
+
+    The paths over a user are as many as its followers times its follows.  The
+    followers of a popular user are dealt to several tasks, each of which gets
+    that user's follows, so no task sees more than ``followers`` of them.
+    """
+    follows = links.where("src != dst").select("src", "dst").distinct()
+    spread = follows.groupBy("dst").agg((F.floor(F.count(F.lit(1)) / followers) + 1).alias("tasks"))
+    first = follows.join(spread, "dst").select(
+        F.col("src").alias("user_id"), F.col("dst").alias("via"), F.pmod(F.xxhash64("src"), F.col("tasks")).alias("task")
+    )
+    second = follows.join(spread.withColumnRenamed("dst", "src"), "src").select(
+        F.col("src").alias("via"), F.col("dst").alias("friend_id"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tasks") - 1)).alias("task")
+    )
+    paths = first.join(second, ["via", "task"]).where("user_id != friend_id").select("user_id", "friend_id", F.lit(1).alias("path"))
+    # follows are counted along, which tells known friends without another join
+    known = follows.select(F.col("src").alias("user_id"), F.col("dst").alias("friend_id"), F.lit(0).alias("path"))
+    counted = paths.union(known).groupBy("user_id", "friend_id").agg(F.sum("path").alias("mutual"), F.min("path").alias("least")).where("least = 1")
+    best = top_k_per_group(counted, ["user_id"], [F.desc("mutual"), "friend_id"], k, "rank")
+    return best.select("user_id", "rank", "friend_id", "mutual")
+
+
+def friend_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten people most followed by those whom a user follows, for every user."""
+    return suggest_friends(read_table(spark, base_dir, "friend_links"))
+
+
 def friend_pagerank(spark: SparkSession, base_dir: str, damping: float = 0.85, iterations: int = 10) -> DataFrame:
     """PageRank over the distinct follow edges."""
     links = read_table(spark, base_dir, "friend_links")

@@ -26,7 +26,8 @@ class StreamTable:
 
     ``newest`` names a column whose largest value decides which row of a key
     is the newest; without it, that is the row written last.  A micro-batch
-    must hold at most one row per key.
+    must hold at most one row per key.  ``gone`` names a boolean column: a key
+    whose newest row has it set is no longer in the table.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class StreamTable:
     keys: tuple[str, ...]
     part: str | None = None
     newest: str | None = None
+    gone: str | None = None
 
     def _columns(self) -> list[str]:
         return self.spark.createDataFrame([], self.schema).columns
@@ -53,11 +55,16 @@ class StreamTable:
     def _newest(self, stored: DataFrame) -> DataFrame:
         order = F.struct(*[c for c in (self.newest, "batch") if c])
         rows = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*self._columns()), order).alias("_row"))
-        return rows.select("_row.*")
+        found = rows.select("_row.*")
+        return found.where(~F.col(self.gone)) if self.gone else found
 
-    def rows(self, where: Column | None = None) -> DataFrame:
-        """The newest row of each key, among the rows that match ``where``."""
-        stored = self._stored(None)
+    def start(self, rows: DataFrame) -> None:
+        """Store the rows that the table has before the first micro-batch."""
+        self._write(rows.select(*self._columns()), "whole=true/batch=-1")
+
+    def rows(self, where: Column | None = None, before: int | None = None) -> DataFrame:
+        """The newest row of each key, among the rows that match ``where`` and, if given, were stored ``before`` a micro-batch."""
+        stored = self._stored(None if before is None else before - 1)
         return self._newest(stored if where is None else stored.where(where))
 
     def next_batch(self) -> int:

@@ -14,6 +14,8 @@ SCHEMAS = {
     "members": "user_id bigint, credential string, user_name string",
     "friend_links": "src bigint, dst bigint",
     "photos": "user_id bigint, photo_time string, url string",
+    "follow_events": "seq bigint, ts timestamp, src bigint, dst bigint, op string",
+    "photo_events": "seq bigint, ts timestamp, user_id bigint, photo_time string, url string",
     "text_lines": "line_id bigint, line string",
     "typed_phrases": "request_id bigint, typed string",
     "wiki_articles": "doc_id bigint, title string, revised_at timestamp, body string",
