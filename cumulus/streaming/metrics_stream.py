@@ -1,52 +1,74 @@
 """Metric rollups, alarms and health states maintained on the metric stream.
 
-Readings are de-duplicated on (instance_id, metric, ts) in the checkpointed
-state store, which keeps every reading's key: a copy may arrive at any later
-time.  ``configure`` puts that store on disk.  Per-period sums and counts are
-stateful update-mode aggregations: each micro-batch emits the current totals
-of the periods it changed, as the newest rows of a keyed table stored by day.
-Late rows are added to their own period, whatever their arrival order.
+Readings are stored by hour, with one row per (instance_id, metric, ts), so a
+copy counts once whenever it arrives.  Each micro-batch then counts the
+periods that it touches anew from the stored readings of their hours.  Late
+rows are added to their own period, whatever their arrival order, and the
+stream itself holds no state that could grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cumulus.operators.ranking import top_k_per_group
 from cumulus.plans import metrics
 from cumulus.streaming.runner import job_folder, read_stream, run_available
 from cumulus.streaming.sinks import StreamTable
 
+#: How long after its time a reading may arrive and still decide an alarm.
+ALARM_DELAY = dt.timedelta(days=10)
+
+
+def _hour(ts: str) -> Column:
+    return F.floor(F.unix_seconds(F.col(ts)) / 3600)
+
 
-def _readings(spark: SparkSession, base_dir: str, metric: str | None, max_files_per_trigger: int | None) -> DataFrame:
+def _kept_totals(
+    spark: SparkSession, base_dir: str, out: str, metric: str | None, keys: dict[str, str], totals: dict[str, tuple[str, Column]],
+    max_files_per_trigger: int | None, after: Callable[[StreamTable, int], None] | None = None,
+) -> StreamTable:
+    """Process all available readings; returns the table of ``totals`` per ``keys`` and minute.
+
+    Keys come with their types, totals with their type and aggregate.
+    ``after`` runs at the end of each micro-batch.
+    """
     rows = read_stream(spark, base_dir, "server_metrics", max_files_per_trigger)
     if metric is not None:
         rows = rows.where(F.col("metric") == F.lit(metric))
-    return rows.dropDuplicates(["instance_id", "metric", "ts"]).where(F.col("value").isNotNull())
-
-
-def _kept_totals(spark: SparkSession, totals: DataFrame, out: str, schema: str, keys: tuple[str, ...]) -> DataFrame:
-    """Run the aggregation over all available input and return its totals as stored."""
-    table = StreamTable(spark, f"{out}/periods", f"{schema}, day date", keys, "day")
+    readings = StreamTable(
+        spark, f"{out}/readings", "metric string, fleet string, instance_id string, ts timestamp, value double, hour bigint", ("instance_id", "metric", "ts"), "hour"
+    )
+    types = {**keys, "period_start": "timestamp", **{name: kind for name, (kind, _) in totals.items()}, "hour": "bigint"}
+    by = [*keys, "period_start", "hour"]
+    periods = StreamTable(spark, f"{out}/periods", ", ".join(f"{name} {kind}" for name, kind in types.items()), (*keys, "period_start"), "hour")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch.withColumn("day", F.to_date("period_start")), batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("value IS NOT NULL").dropDuplicates(["instance_id", "metric", "ts"]).withColumn("hour", _hour("ts")).persist()
+        readings.add(new, batch_id)
+        touched = new.select(*keys, metrics.period_start().alias("period_start"), "hour").distinct()
+        hours = [r[0] for r in new.select("hour").distinct().collect()]
+        stored = readings.rows(F.col("hour").isin(hours)).withColumn("period_start", metrics.period_start())
+        counted = stored.join(touched, by, "left_semi").groupBy(*by).agg(*[total.alias(name) for name, (_, total) in totals.items()])
+        periods.add(counted, batch_id)
+        if after:
+            after(periods, batch_id)
+        new.unpersist()
 
-    run_available(totals.writeStream.outputMode("update").foreachBatch(add), f"{out}/_checkpoints/periods")
-    return table.rows().drop("day")
+    run_available(rows.writeStream.foreachBatch(count), f"{out}/_checkpoints/periods")
+    return periods
 
 
 def stream_period_stats(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (metric, fleet, minute): readings, total and average, kept in a keyed table."""
     out = job_folder(spark, "stream_period_stats", out_dir)
-    per = _readings(spark, base_dir, None, max_files_per_trigger).groupBy(
-        "metric", "fleet", metrics.period_start().alias("period_start")
-    ).agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"))
-    stored = _kept_totals(
-        spark, per, out, "metric string, fleet string, period_start timestamp, readings bigint, total double", ("metric", "fleet", "period_start")
-    )
-    return stored.withColumn("average", F.col("total") / F.col("readings"))
+    totals = {"readings": ("bigint", F.count(F.lit(1))), "total": ("double", F.sum("value"))}
+    stored = _kept_totals(spark, base_dir, out, None, {"metric": "string", "fleet": "string"}, totals, max_files_per_trigger).rows()
+    return stored.drop("hour").withColumn("average", F.col("total") / F.col("readings"))
 
 
 def stream_fleet_throughput(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -54,35 +76,62 @@ def stream_fleet_throughput(spark: SparkSession, base_dir: str, out_dir: str | N
     """Per (fleet, minute) request-rate totals; the first period over target is marked on read.
 
     The table holds one total per instance and minute, so instances are
-    counted without keeping a fleet's names in one state row.
+    counted without keeping a fleet's names in one row.
     """
     out = job_folder(spark, "stream_fleet_throughput", out_dir)
-    per = _readings(spark, base_dir, metrics.RPS, max_files_per_trigger).groupBy(
-        "fleet", "instance_id", metrics.period_start().alias("period_start")
-    ).agg(F.sum("value").alias("rps"))
-    stored = _kept_totals(
-        spark, per, out, "fleet string, instance_id string, period_start timestamp, rps double", ("fleet", "instance_id", "period_start")
-    )
+    keys, totals = {"fleet": "string", "instance_id": "string"}, {"rps": ("double", F.sum("value"))}
+    stored = _kept_totals(spark, base_dir, out, metrics.RPS, keys, totals, max_files_per_trigger).rows()
     return metrics.mark_first_over(
         stored.groupBy("fleet", "period_start").agg(F.sum("rps").alias("total_rps"), F.count("instance_id").alias("instances"))
     )
 
 
 def stream_cpu_alarms(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """CPU alarms over the period averages, decided when all available readings are counted.
+                      max_files_per_trigger: int | None = None, delay: dt.timedelta = ALARM_DELAY) -> DataFrame:
+    """CPU alarms over the period averages, each written once to ``<out_dir>/alarms`` when its periods are final.
+
+    A period is final when readings ``delay`` later than it have arrived.  A
+    reading that comes later still changes the stored averages, but no alarm:
+    what was sent isn't sent again or taken back.  A short ``delay`` gives
+    early alarms, a long one counts late readings.
 
-    A reading may arrive long after its period, so no period is final while
-    there is unread input.  The stream keeps the totals; the alarm rules run
-    once on them when it has caught up, and no alarm has to be withdrawn
-    within a run.
+    Returns the written alarms and, for periods that aren't final yet, those
+    that would hold if nothing more came.
     """
     out = job_folder(spark, "stream_cpu_alarms", out_dir)
-    per = _readings(spark, base_dir, metrics.CPU, max_files_per_trigger).groupBy(
-        "fleet", metrics.period_start().alias("period_start")
-    ).agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("readings"))
-    stored = _kept_totals(spark, per, out, "fleet string, period_start timestamp, total double, readings bigint", ("fleet", "period_start"))
-    return metrics.threshold_alarms(stored.select("fleet", "period_start", (F.col("total") / F.col("readings")).alias("avg_cpu")))
+    alarms = StreamTable(
+        spark, f"{out}/alarms", "fleet string, period_start timestamp, alarm string, signal int, avg_cpu double", ("fleet", "period_start", "alarm")
+    )
+    # the newest period so far, and up to where periods are final
+    progress = StreamTable(spark, f"{out}/progress", "job string, newest timestamp, final timestamp", ("job",))
+    run = dt.timedelta(minutes=max(metrics.HIGH_RUN, metrics.LOW_RUN) - 1)
+
+    def between(periods: StreamTable, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+        """Alarms of the periods from ``start`` on and before ``end``."""
+        when = F.col("period_start")
+        within = F.lit(True) if end is None else when < F.lit(end)
+        read = within if start is None else within & (when >= F.lit(start - run)) & (F.col("hour") >= int((start - run).timestamp()) // 3600)
+        found = metrics.threshold_alarms(periods.rows(read).select("fleet", "period_start", (F.col("total") / F.col("readings")).alias("avg_cpu")))
+        return found if start is None else found.where(when >= F.lit(start))
+
+    def known(before: int | None = None) -> tuple[dt.datetime | None, dt.datetime | None]:
+        row = progress.rows(before=before).select(F.unix_seconds("newest"), F.unix_seconds("final")).first() or (None, None)
+        return tuple(None if s is None else dt.datetime.fromtimestamp(s, dt.timezone.utc) for s in row)
+
+    def send(periods: StreamTable, batch_id: int) -> None:
+        newest, final = known(before=batch_id)
+        arrived = periods.batch(batch_id).agg(F.max(F.unix_seconds("period_start"))).first()[0]
+        if arrived is not None:
+            arrived = dt.datetime.fromtimestamp(arrived, dt.timezone.utc)
+            newest = arrived if newest is None else max(newest, arrived)
+        until = final if newest is None else max(newest - delay, final or newest - delay)
+        if until is not None:
+            alarms.add(between(periods, final, until), batch_id)
+        progress.add(spark.createDataFrame([("alarms", newest, until)], "job string, newest timestamp, final timestamp"), batch_id)
+
+    totals = {"total": ("double", F.sum("value")), "readings": ("bigint", F.count(F.lit(1)))}
+    periods = _kept_totals(spark, base_dir, out, metrics.CPU, {"fleet": "string"}, totals, max_files_per_trigger, send)
+    return alarms.rows().unionByName(between(periods, known()[1], None))
 
 
 def stream_instance_health(spark: SparkSession, base_dir: str, out_dir: str | None = None,

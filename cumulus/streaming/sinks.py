@@ -67,6 +67,10 @@ class StreamTable:
         stored = self._stored(None if before is None else before - 1)
         return self._newest(stored if where is None else stored.where(where))
 
+    def batch(self, number: int) -> DataFrame:
+        """The rows that one micro-batch added."""
+        return self._stored(number).where((F.col("batch") == number) & ~F.col("whole")).select(*self._columns())
+
     def next_batch(self) -> int:
         """A number above all stored ones, for jobs that aren't streams."""
         last = self._stored(None).agg(F.max("batch")).first()[0]

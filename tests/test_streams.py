@@ -1,6 +1,8 @@
 """Streams over several out-of-order micro-batches and a restart give the batch result."""
 
+import datetime as dt
 import os
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ import pytest
 from cumulus.plans import changelog, lookups, metrics, pageviews
 from cumulus.streaming import changelog_stream, metrics_stream, pageviews_stream, requests_stream, sinks
 from tests.oracle import normalise
+from tests.tables import SCHEMAS
 
 PARTS = 3
 
@@ -25,7 +28,7 @@ CASES = {
     ],
     "server_metrics": [
         (metrics_stream.stream_period_stats, None),
-        (metrics_stream.stream_cpu_alarms, metrics.cpu_threshold_alarms),
+        (partial(metrics_stream.stream_cpu_alarms, delay=dt.timedelta(days=40)), metrics.cpu_threshold_alarms),
         (metrics_stream.stream_fleet_throughput, metrics.fleet_throughput_rollup),
         (metrics_stream.stream_instance_health, metrics.instance_health_state),
     ],
@@ -105,3 +108,31 @@ def test_stream_matches_batch_after_a_stop_and_restart(spark, sf0001, scratch, m
     expected = (batch_job or _period_stats_batch)(spark, sf0001)
     assert result.columns == expected.columns
     assert _rows(result) == _rows(expected)
+
+
+def test_alarms_are_written_once_when_their_periods_are_final(spark, scratch):
+    """Three files in the order of time, with one reading an hour late and one far too late."""
+    start = dt.datetime(2024, 11, 1, 10, tzinfo=dt.timezone.utc)
+    minute = lambda n: start + dt.timedelta(minutes=n)
+    row = lambda n, value, instance="i1": ("CPUUtilization", "web", instance, minute(n), value)
+    files = [
+        [row(n, 95.0) for n in range(0, 5)] + [row(3, 95.0)] * 3,
+        [row(n, 80.0) for n in range(60, 70)] + [row(5, 93.0)],
+        [row(n, 50.0) for n in range(300, 304)] + [row(6, 99.0), row(62, 0.0, "i2")],
+    ]
+    base, out = os.path.join(scratch, "data"), os.path.join(scratch, "job")
+    written = []
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SCHEMAS["server_metrics"]).coalesce(1).write.mode("append").parquet(os.path.join(base, "server_metrics.parquet"))
+        shown = metrics_stream.stream_cpu_alarms(spark, base, out_dir=out, delay=dt.timedelta(hours=1)).collect()
+        stored = spark.read.parquet(os.path.join(out, "alarms")).where("not whole").selectExpr("batch", "unix_seconds(period_start) AS at", "alarm").collect()
+        written.append(sorted((r.batch, (r.at - start.timestamp()) // 60, r.alarm) for r in stored))
+        open_until_now = [int((r.period_start.replace(tzinfo=dt.timezone.utc) - start).total_seconds() // 60) for r in shown]
+        assert len(open_until_now) == len(set(open_until_now))
+    high = lambda batch, *minutes: [(batch, n, "high") for n in minutes]
+    # minute 69 has arrived, so minutes before 9 are final
+    assert written[0] == []
+    assert written[1] == high(1, 2, 3, 4, 5)
+    # minute 6 came too late for an alarm; the late zero makes a low average, but of one minute only
+    assert written[2] == high(1, 2, 3, 4, 5)
+    assert [(r.alarm, r.avg_cpu) for r in shown if r.alarm == "low"] == [("low", 50.0)] * 3
