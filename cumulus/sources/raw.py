@@ -1,4 +1,4 @@
-"""Readers for raw text inputs: hourly page-count files, text corpora, article dumps and SQL tables.
+"""Readers for raw text inputs: hourly page-count files, text corpora and SQL tables.
 
 Each reader returns the same columns as the corresponding Parquet table, so
 the query plans run unchanged on either.
@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 def read_pagecount_files(spark: SparkSession, path: str) -> DataFrame:
     """Hourly ``pagecounts-yyyyMMdd-HHmmss`` text files as ``(log_file, line)``.
 
-    The file name, which carries the date, comes from the scan's hidden
-    ``_metadata`` column; lines are kept exactly as read.
+    The name, which carries the date, is that of the file or, if the file is a
+    part of a log, of its folder (``log_file=`` before it is dropped).  It
+    comes from the scan's hidden ``_metadata`` column; lines are kept exactly
+    as read.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(F.col("_metadata.file_name").alias("log_file"), F.col("value").alias("line"))
+    file, folder = F.col("_metadata.file_name"), F.regexp_extract("_metadata.file_path", r"(?:/|=)(pagecounts-[^/=]*)/[^/]*$", 1)
+    named = F.when(file.startswith("pagecounts-") | (folder == ""), file).otherwise(folder)
+    return lines.select(named.alias("log_file"), F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,18 +33,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
 
 
-def read_articles(spark: SparkSession, path: str) -> DataFrame:
-    """A tab-separated article dump (one document per line) as ``(doc_id, title, body)``.
-
-    Fields 2 and 4 hold the title and the markup; the others are ignored.
-    """
-    fields = F.split(F.col("value"), "\t", -1)
-    docs = spark.read.text(path).select(F.get(fields, 1).alias("title"), F.get(fields, 3).alias("body"))
-    return docs.where(F.col("body").isNotNull()).select(
-        F.monotonically_increasing_id().alias("doc_id"), "title", "body"
-    )
-
-
 def read_sql_table(
     spark: SparkSession,
     url: str,

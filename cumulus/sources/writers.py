@@ -36,19 +36,6 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t") -> DataFrame:
-    """Read headerless delimited text by position; quote characters are ordinary."""
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("quote", "")
-        .option("escape", "")
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
 def write_sorted(df: DataFrame, path: str, by: str, key: str, num_files: int | None = None) -> None:
     """Write Parquet range-ordered by one column, and by ``key`` among equal values.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions import pagecounts as pc
 from cumulus.plans import catalog, lookups, metrics, metrics_sql, ngrams, pageviews, pageviews_sql, social
-from cumulus.sources import writers
+from cumulus.sources import loaders, writers
 from tests.oracle import duckdb_rows
 
 
@@ -103,7 +103,7 @@ def test_delimited_round_trip(spark, scratch):
     df = spark.createDataFrame(rows, "s string, n bigint, x double")
     path = os.path.join(scratch, "tsv")
     writers.write_delimited(df, path)
-    back = writers.read_delimited(spark, path, "s string, n bigint, x double").collect()
+    back = loaders.load_delimited(spark, path, "s string, n bigint, x double", os.path.join(scratch, "table"), "\t").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows, key=str)
 
 
@@ -178,16 +178,6 @@ def test_raw_pagecount_files_round_trip(spark, scratch):
     assert {(r.title, r.views, r.day) for r in parsed} == {("Apple", 5, dt.date(2024, 11, 2)), ("Pear", 3, dt.date(2024, 11, 2))}
 
 
-def test_article_dump_reader(spark, scratch):
-    from cumulus.sources.raw import read_articles
-
-    path = os.path.join(scratch, "articles.tsv")
-    with open(path, "w") as handle:
-        handle.write("1\tCloud\tx\t<p>cloud</p>\n2\tRain\tx\train\n")
-    docs = read_articles(spark, path).collect()
-    assert sorted((d.title, d.body) for d in docs) == [("Cloud", "<p>cloud</p>"), ("Rain", "rain")]
-
-
 def test_star_aggregate_matches_statement(spark, sf0001):
     from cumulus.operators.star import star_aggregate
     from tests.oracle import assert_same_rows
