@@ -6,15 +6,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.llm.mixing import choose_blocks, mix_documents, plan_mixture, split_quotas, targets
+from cumulus.llm.mixing import choose_blocks, even_rooms, mix_documents, plan_mixture, split_quotas, with_targets
 from tests.llm.tables import documents, odd_rows, words
 
 
-def test_targets_share_the_excess_until_none_is_left():
-    out = targets(np.array([10, 1000, 1000, 0]), np.array([5.0, 2.0, 1.0, 5.0]))
-    assert out[0] == 30 and out[3] == 0
-    assert out[1] == pytest.approx(1980 * 2 / 3) and out[2] == pytest.approx(1980 / 3)
-    assert targets(np.array([0, 0]), np.array([1.0, 1.0])).tolist() == [0, 0]
+def test_targets_share_the_excess_until_none_is_left(spark):
+    def targets(*sources):
+        rows = [(i, *s) for i, s in enumerate(sources)]
+        return [r.target for r in with_targets(spark.createDataFrame(rows, "i int, source_size bigint, weight double")).orderBy("i").collect()]
+
+    assert targets((10, 5.0), (1000, 2.0), (1000, 1.0), (0, 5.0)) == pytest.approx([30, 1980 * 2 / 3, 1980 / 3, 0])
+    assert targets((0, 1.0), (0, 1.0)) == [0, 0]
+    # each round lifts the next source above its limit
+    sizes = [3**i for i in range(12)]
+    out = targets(*[(s, 1.0) for s in sizes])
+    assert sum(out) == pytest.approx(sum(sizes)) and all(t <= 3 * s for t, s in zip(out, sizes))
+    free = [t for t, s in zip(out, sizes) if t < 3 * s]
+    assert max(free) == pytest.approx(min(free)) and max(out) == pytest.approx(free[0])
 
 
 def test_blocks_come_near_the_target():
@@ -27,9 +35,9 @@ def test_blocks_come_near_the_target():
 
 def test_tree_deals_every_block_once_and_evenly():
     quotas = np.array([1000, 10, 0, 333])
-    dealt = split_quotas(quotas, 7, np.random.default_rng(2))
+    dealt = split_quotas(quotas, even_rooms(1343, 7), np.random.default_rng(2))
     assert dealt.sum(axis=0).tolist() == quotas.tolist()
-    assert np.ptp(dealt.sum(axis=1)) <= 3
+    assert np.ptp(dealt.sum(axis=1)) <= 1
 
 
 def test_mixture(spark):
@@ -52,7 +60,7 @@ def test_mixture(spark):
 
 
 def test_mixed_rows_keep_their_columns(spark):
-    docs = documents(spark, odd_rows())
+    docs = documents(spark, odd_rows()).withColumns({c: F.lit(c) for c in ("mix", "row", "size", "block", "shard", "turn", "name", "_own")})
     out = mix_documents(docs, shards=3)
     assert out.columns == docs.columns
     copies = defaultdict(int)
@@ -61,5 +69,17 @@ def test_mixed_rows_keep_their_columns(spark):
     assert Counter((r.doc_id, r.text) for r in out.collect()) == Counter({k: n for k, n in copies.items() if n})
 
 
+def test_any_number_of_sources(spark):
+    """Over 50,000 sources of one text each, and one that has a third of all rows."""
+    rows = spark.range(90_000).selectExpr("id AS doc_id", "concat('a b c ', id) AS text", "if(id % 3 = 0, 'big', concat('s', id)) AS source")
+    found = plan_mixture(rows).selectExpr("source = 'big' AS big", "mix.size * size(mix.shards) AS taken", "mix.target AS target", "mix.shards AS shards")
+    total = found.groupBy("big").agg(F.sum("taken").alias("taken"), F.sum("target").alias("target"), F.max("target").alias("most"), F.max(F.size("shards")).alias("repeats")).collect()
+    by = {r.big: r for r in total}
+    assert by[True].taken == pytest.approx(by[True].most, abs=100) and by[False].repeats == 3 == max(r.repeats for r in total)
+    assert by[False].taken == pytest.approx(by[False].target, rel=0.4)  # sources of four words come no nearer
+    shards = [r.n for r in found.select(F.explode("shards").alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(shards) == 64 and min(shards) > 0.8 * max(shards)
+
+
 def test_empty_table(spark):
     assert plan_mixture(documents(spark, [])).count() == 0
