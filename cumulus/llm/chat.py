@@ -4,17 +4,19 @@ Every participant is the assistant once: their turns are rendered as the
 assistant's and bear loss, while all others appear as users under their own
 names.  So one dialogue of n speakers gives n training examples.
 
-A very long conversation is rendered in parts of consecutive turns, so no
-row holds more than ``PART`` turn numbers of it and the narrator's opening.
+A very long conversation is rendered in parts of ``PART`` consecutive turns,
+however they are numbered, so no row holds more than that and the narrator's
+opening.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from cumulus.operators.ranking import rank_within
 from cumulus.sources.tables import read_table
 
-#: Turn numbers in one part of a conversation.
+#: Turns in one part of a conversation.
 PART = 512
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -35,7 +37,7 @@ def render_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
 
     A speaker who is silent in a part has a row for it without a mask, so each
     perspective covers the whole dialogue.  The narrator's turns set the
-    scene: they stay system turns for everyone, those up to the first turn of
+    scene: they stay system turns for everyone, those before the first turn of
     anyone else open every later part too, and a conversation in which nobody
     else speaks gives no row.  Repeated rows count
     once; turns with one number go by speaker and text, and a null number
@@ -46,25 +48,26 @@ def render_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
     name = F.coalesce(_unmarked(F.col(speaker)), F.lit(""))
     name = F.when(F.trim(name) == "", "unknown").otherwise(F.regexp_replace(name, r"\s+", "_"))
     own = turns.select("conv_id", F.col("turn").cast("bigint").alias("turn"), name.alias("speaker"), _unmarked(F.col("text")).alias("text")).distinct()
+    placed = rank_within(own, ["conv_id"], ["turn", "speaker", "text"], rank_col="place")
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "text"))
+    part = F.when(F.col("conv_id").isNull(), F.lit(0).cast("bigint")).otherwise(F.floor((F.col("place") - 1) / PART))
     said = F.struct("turn", "speaker", "text")
-    own = own.select("conv_id", alone.alias("alone"), F.coalesce(F.floor(F.col("turn") / PART), F.lit(0)).alias("part"), said.alias("t"))
+    own = placed.select("conv_id", alone.alias("alone"), part.alias("part"), "place", said.alias("t"))
 
     # what the parts of a long conversation must know of each other
-    other = name != narrator
-    number = F.col("turn").cast("bigint")
-    heard = turns.where(F.col("conv_id").isNotNull()).groupBy(
-        "conv_id", F.coalesce(F.floor(number / PART), F.lit(0)).alias("part"), F.when(other, name).alias("speaker")
-    ).agg(F.min(F.when(other, F.coalesce(number, F.lit(-(2**63))))).alias("first"))
+    speaks = F.when(F.col("t.speaker") != narrator, F.col("t.speaker"))
+    heard = own.where(F.col("conv_id").isNotNull()).groupBy("conv_id", "part", speaks.alias("speaker")).agg(
+        F.min(F.when(speaks.isNotNull(), F.col("place"))).alias("first")
+    )
     long = heard.groupBy("conv_id").agg(
         F.min("first").alias("first"), F.collect_set("part").alias("parts"), F.collect_set("speaker").alias("speakers")
     ).where(F.size("parts") > 1)
-    opening = own.where(F.col("t.speaker") == narrator).join(long, "conv_id").where(
-        F.coalesce(F.col("t.turn"), F.lit(-(2**63))) <= F.col("first")
-    ).select("conv_id", "alone", F.explode(F.filter("parts", lambda p: p > F.col("part"))).alias("part"), "t")
+    opening = own.where(F.col("t.speaker") == narrator).join(long, "conv_id").where(F.col("place") < F.col("first")).select(
+        "conv_id", "alone", F.explode(F.filter("parts", lambda p: p > F.col("part"))).alias("part"), "t"
+    )
     cast = long.select("conv_id", F.explode("parts").alias("part"), "speakers")
 
-    parts = own.unionByName(opening).unionByName(cast, allowMissingColumns=True).groupBy("conv_id", "alone", "part").agg(
+    parts = own.drop("place").unionByName(opening).unionByName(cast, allowMissingColumns=True).groupBy("conv_id", "alone", "part").agg(
         F.sort_array(F.collect_list("t")).alias("said"), F.first("speakers", ignorenulls=True).alias("speakers")
     )
     present = F.array_distinct(F.filter(F.transform("said", lambda t: t["speaker"]), lambda s: s != narrator))

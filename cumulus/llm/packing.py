@@ -50,7 +50,7 @@ class Packer:
     loss-bearing tokens, sequence, offset in the sequence).
     """
 
-    #: Examples that a sequence is chosen from.
+    #: Examples that the next one is chosen from.
     WINDOW = 512
 
     def __init__(self, limits: Limits):
@@ -76,21 +76,26 @@ class Packer:
         return np.stack([rows[:, 2], np.ones_like(loss), loss], axis=1)
 
     def fill(self, last: bool) -> np.ndarray:
-        """Pack while a full window waits, or all of it if these were the last examples."""
+        """Pack while a full window and enough to fill a sequence wait, or all of it if these were the last examples."""
         out: list[tuple] = []
+        left = self._demand(self._waiting).sum(axis=0)
         window, rest = self._waiting[: self.WINDOW].copy(), self.WINDOW
         demand = self._demand(window)
-        while len(window) and (last or len(window) == self.WINDOW):
+        while len(window) and (last or (len(window) == self.WINDOW and (left >= self._caps).any())):
             room, taken, pieces = self._caps.copy(), np.zeros(len(window), dtype=bool), []
             while room.all():
+                if taken.all():  # all of the window fitted, so the sequence goes on with the next one
+                    window = self._waiting[rest : rest + self.WINDOW].copy()
+                    rest += len(window)
+                    demand, taken = self._demand(window), np.zeros(len(window), dtype=bool)
+                    if not len(window):
+                        break
                 fits = (demand <= room).all(axis=1) & ~taken
                 if fits.any():
                     best = int(np.argmax(np.where(fits, demand @ (room / self._caps**2), -1.0)))
                     pieces.append((*window[best, :3], demand[best, 2]))
                     room -= demand[best]
                     taken[best] = True
-                elif taken.all():
-                    break
                 else:  # cut the longest to what is left
                     best = int(np.argmax(np.where(taken, -1, demand[:, 0])))
                     example, start, length, prompt = window[best]
@@ -102,7 +107,8 @@ class Packer:
                     window[best, 2] -= length
                     demand[best] = self._demand(window[best : best + 1])[0]
             out += self._place(pieces)
-            new = self._waiting[rest : rest + int(taken.sum())]
+            left -= self._caps - room
+            new = self._waiting[rest : rest + self.WINDOW - int((~taken).sum())]
             rest += len(new)
             window = np.concatenate([window[~taken], new])
             demand = np.concatenate([demand[~taken], self._demand(new)])

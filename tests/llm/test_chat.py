@@ -50,7 +50,14 @@ def test_every_perspective_covers_a_long_dialogue(spark, monkeypatch):
     for r in out:
         assert r.text.startswith("<|im_start|>system\nbe kind<|im_end|>\n") and r.text.count("be kind") == 1
         assert ("later" in r.text) == (r.part == 1) and r.text.count(chat.START) == r.turns
-    assert {r.perspective: len(r.mask) for r in out if r.part == 3} == {"ann": 4, "bob": 0, "carl": 1}
+    assert {r.perspective: len(r.mask) for r in out if r.part == 3} == {"ann": 5, "bob": 0, "carl": 1}
+
+
+def test_gaps_in_turn_numbers_do_not_cut(spark):
+    # made-up chat turns
+    rows = [(1, 0, "ann", "a"), (1, 1000, "bob", "b"), (1, 2000, "ann", "c"), (1, -5, "system", "be kind")]
+    out = render_perspectives(spark.createDataFrame(rows, TURNS)).collect()
+    assert sorted((r.perspective, r.part, r.turns, len(r.mask)) for r in out) == [("ann", 0, 4, 2), ("bob", 0, 4, 1)]
 
 
 def test_empty_table(spark):

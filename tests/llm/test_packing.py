@@ -51,6 +51,21 @@ def test_each_token_once_and_all_limits_kept(limits):
         assert at == size
 
 
+@pytest.mark.parametrize("segments, full", [(4096, 4096), (1024, 3072)])
+def test_short_examples_fill_their_sequences(segments, full):
+    limits = Limits(4096, segments, 4096)
+    packer, pieces = Packer(limits), []
+    for batch in range(10):
+        packer.add(np.array([(batch * 600 + i, 0, 3, 0) for i in range(600)]))
+        pieces += packer.fill(last=batch == 9).tolist()
+    check_sequences(pieces, limits)
+    assert sum(p[2] for p in pieces) == 18_000
+    lengths = np.bincount([p[4] for p in pieces], weights=[p[2] for p in pieces])
+    # a sequence that can't be filled is cut at powers of two, and only the last one is shorter
+    whole = {4096: [4096.0], 3072: [2048.0, 1024.0]}[full]
+    assert lengths[: 18_000 // full * len(whole)].tolist() == whole * (18_000 // full)
+
+
 def test_texts_come_back_from_their_pieces(spark):
     rows = odd_rows()
     out = pack_texts(documents(spark, rows).repartition(3).withColumn("length", F.lit("clash")), Limits(512, 20, 512)).collect()
