@@ -11,6 +11,7 @@ def star_aggregate(
     by: list[str | Column],
     measures: list[Column],
     where: Column | None = None,
+    subtotals: bool = False,
 ) -> DataFrame:
     """Join ``fact`` to each ``(dimension, join keys)`` in turn, filter, then aggregate.
 
@@ -19,10 +20,13 @@ def star_aggregate(
     columns each dimension contributes, and, with adaptive execution,
     broadcasts every dimension whose measured size is small while the fact
     table is only scanned once.
+
+    With ``subtotals`` every subset of ``by`` is grouped too, in the same pass;
+    a column outside the subset is NULL.  No joined rows give no rows.
     """
     joined = fact
     for dim, keys in dims:
         joined = joined.join(dim, keys, "inner")
     if where is not None:
         joined = joined.where(where)
-    return joined.groupBy(*by).agg(*measures)
+    return (joined.cube(*by) if subtotals else joined.groupBy(*by)).agg(*measures)

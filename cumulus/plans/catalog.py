@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cumulus.operators.ranking import nth_row
+from cumulus.operators.star import star_aggregate
 from cumulus.session import work_path
 from cumulus.sources import writers
 from cumulus.sources.tables import read_table
@@ -217,6 +218,21 @@ def sales_star_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, distinct tracks and rows by artist, week (its Monday) and release year, with all subtotals and the grand total.
+
+    A dimension that a row sums over is NULL; an unknown release year is 0.
+    Sales are summed per (track, week) before the join, so each of the eight
+    groupings handles those sums instead of every sales row.
+    """
+    songs = _songs(spark, base_dir).select("track_id", "artist_id", F.coalesce("year", F.lit(0)).alias("year"))
+    sales = _sales(spark, base_dir).withColumn("sale_week", F.date_trunc("week", "sale_date").cast("date"))
+    measures = [F.sum("total").alias("units"), F.count_distinct("track_id").alias("tracks"), F.sum("rows").alias("sales_rows")]
+    return star_aggregate(
+        track_totals(sales, by=["sale_week"]), [(songs, "track_id")], ["artist_id", "sale_week", "year"], measures, subtotals=True
+    )
+
+
 # ---------------------------------------------------------------- layouts
 
 def songs_duration_layout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -88,6 +88,13 @@ SELECT artist_id, sale_date, CAST(sum(sales_count) AS BIGINT) AS units, count(DI
 FROM joined GROUP BY artist_id, sale_date
 """
 
+SALES_CUBE_SQL = _JOINED + r"""
+SELECT artist_id, sale_week, year, CAST(sum(sales_count) AS BIGINT) AS units, count(DISTINCT track_id) AS tracks,
+       count(*) AS sales_rows
+FROM (SELECT artist_id, CAST(date_trunc('week', sale_date) AS DATE) AS sale_week, COALESCE(year, 0) AS year, sales_count, track_id FROM joined)
+GROUP BY CUBE (artist_id, sale_week, year)
+"""
+
 SONGS_DURATION_LAYOUT_SQL = "SELECT * FROM songs\n"
 
 SALES_BUCKETED_LAYOUT_SQL = "SELECT * FROM track_sales\n"

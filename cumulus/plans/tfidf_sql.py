@@ -37,6 +37,19 @@ _SEARCH = _TF + r""", results AS (
 
 TFIDF_TERM_SEARCH_SQL = _SEARCH + "\nSELECT rank, doc_id, title, score FROM results\n"
 
+ARTICLE_SEARCH_SQL = _TF + r""", searches AS (
+    SELECT request_id, unnest(list_distinct(regexp_extract_all(lower(replace(typed, 'İ', 'i' || chr(775))), '[a-z]+'))) AS term
+    FROM typed_phrases
+), scored AS (
+    SELECT s.request_id, tf.doc_id, sum(tf.tf * ln((SELECT n FROM n) / dfreq.docs)) AS score
+    FROM searches s JOIN tf USING (term) JOIN dfreq USING (term) GROUP BY s.request_id, tf.doc_id
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, doc_id) AS rank FROM scored
+)
+SELECT r.request_id, CAST(r.rank AS INTEGER) AS rank, r.doc_id, a.title, r.score
+FROM ranked r JOIN wiki_articles a ON a.doc_id = r.doc_id WHERE r.rank <= 10
+"""
+
 SEARCH_WITH_VIEWS_SQL = _SEARCH + r""", raw AS (
     SELECT log_file, line, trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS stripped FROM page_log
 ), split AS (
