@@ -19,6 +19,7 @@ from cumulus.streaming.sinks import StreamTable
 
 SNAPSHOT_AT = dt.datetime(2024, 11, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 SEQ_BUCKET = 1 << 16
+REPLICA_LAGS = (1, 60, 3600, 86400)
 
 
 def operations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,3 +93,20 @@ def resolve_reads(ops: DataFrame, seq_bucket: int = SEQ_BUCKET, keep: tuple[str,
 
 def kv_resolve_reads(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolve_reads(operations(spark, base_dir))
+
+
+def kv_stale_reads(spark: SparkSession, base_dir: str, lags: tuple[int, ...] = REPLICA_LAGS) -> DataFrame:
+    """Per key and replication lag in seconds, how many gets a replica would answer with an outdated value.
+
+    A replica applies a put ``lag_seconds`` after its time.  A get is stale
+    there if the put that it should return isn't applied yet; a get before
+    any put never is.
+    """
+    written = F.when(F.col("op") == "put", F.col("ts"))
+    ops = operations(spark, base_dir).select("seq", "k", "op", "ts", written.alias("_put_at"), F.floor(F.col("seq") / SEQ_BUCKET).alias("_bucket"))
+    reads = last_non_null(ops, ["k"], ["seq"], "_bucket", "_put_at", "written", include_current=False).where("op = 'get'")
+    age = F.unix_micros("ts") - F.unix_micros("written")
+    stale = [F.count_if(age < lag * 1_000_000).alias(f"_{lag}") for lag in lags]
+    per_key = reads.groupBy("k").agg(F.count(F.lit(1)).alias("gets"), *stale)
+    by_lag = F.array(*[F.struct(F.lit(lag).alias("lag_seconds"), "gets", F.col(f"_{lag}").alias("stale")) for lag in lags])
+    return per_key.select("k", F.inline(by_lag))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cumulus.functions import pagecounts as pc
 from cumulus.operators.heavy_hitters import frequent_items
@@ -30,6 +30,8 @@ MONTH_DAYS = 30
 POPULAR_THRESHOLD = 100_000
 HOURLY_HIGH_VIEWS = 10_000
 FILM_MARKER = "(film)"
+WEEK = 7
+TRENDING = 10
 
 
 # ---------------------------------------------------------------- building blocks
@@ -177,6 +179,25 @@ def write_monthly_report(popular: DataFrame, path: str) -> None:
     popular.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
+def trending_articles(spark: SparkSession, base_dir: str, top: int = TRENDING) -> DataFrame:
+    """The ``top`` articles of each day whose views rose most above their average of the week before.
+
+    Days without views count as 0 in the average.  The month's first week
+    only serves as history.  Equal rises are ranked by title.
+    """
+    daily = daily_views(monthly_articles(read_table(spark, base_dir, "page_log")))
+    # a title has one row per day, so its window stays as small as the month
+    week = Window.partitionBy("title").orderBy(F.unix_date("day")).rangeBetween(-WEEK, -1)
+    whole = lambda column: F.col(column).cast("decimal(25,0)")
+    days = daily.withColumn("before", F.coalesce(F.sum(whole("views")).over(week), F.lit(0)))
+    # seven times the rise is a whole number, so ties are exact
+    days = days.withColumn("rises", WEEK * whole("views") - F.col("before")).where("rises > 0")
+    days = days.where(F.col("day") >= F.lit(MONTH_START + dt.timedelta(days=WEEK)))
+    ranked = top_k_per_group(days, ["day"], [F.desc("rises"), "title"], top, "rank")
+    average = lambda column: F.col(column).cast("double") / WEEK
+    return ranked.select("day", "rank", "title", "views", average("before").alias("usual"), average("rises").alias("rise"))
+
+
 def approx_daily_distinct_titles(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct article titles per day."""
     articles = monthly_articles(read_table(spark, base_dir, "page_log"))

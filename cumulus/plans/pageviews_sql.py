@@ -51,6 +51,16 @@ DAILY_ARTICLE_VIEWS_SQL = _MONTHLY + r"""
 SELECT title, day, views FROM daily
 """
 
+TRENDING_ARTICLES_SQL = _MONTHLY + r""", history AS (
+    SELECT d.day, d.title, d.views, (SELECT coalesce(sum(e.views), 0) FROM daily e WHERE e.title = d.title AND e.day BETWEEN d.day - 7 AND d.day - 1) AS before
+    FROM daily d WHERE d.day >= DATE '2024-11-08'
+)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY 7 * views - before DESC, title) AS rank, title, views,
+       before / 7 AS usual, (7 * views - before) / 7 AS rise
+FROM history WHERE 7 * views > before
+QUALIFY rank <= 10
+"""
+
 MONTHLY_POPULAR_ARTICLES_SQL = _MONTHLY + r""", totals AS (
     SELECT title, CAST(sum(views) AS BIGINT) AS total FROM daily GROUP BY title HAVING sum(views) > 100000
 ), cal AS (
