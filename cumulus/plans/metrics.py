@@ -12,6 +12,7 @@ with the number of readings.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cumulus.operators.sequences import last_non_null, previous_values
@@ -25,6 +26,8 @@ HIGH_CPU, HIGH_RUN, HIGH_SIGNAL = 90.0, 3, 2
 LOW_CPU, LOW_RUN, LOW_SIGNAL = 70.0, 2, -2
 HEALTHY_RUN, UNHEALTHY_RUN = 2, 5
 PERCENTILE_ACCURACY = 10_000
+LEAST_INSTANCES, MOST_INSTANCES = 3, 5
+COOLDOWN_SECONDS = 180
 
 
 def clean_readings(metrics: DataFrame) -> DataFrame:
@@ -113,6 +116,35 @@ def cpu_threshold_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     return threshold_alarms(period_averages(readings(spark, base_dir, CPU)))
 
 
+def replay_scaling(alarms: DataFrame, least: int = LEAST_INSTANCES, most: int = MOST_INSTANCES, cooldown: int = COOLDOWN_SECONDS) -> DataFrame:
+    """``(fleet, changed_at, alarm, instances)`` for each change of size that the alarms would have caused.
+
+    A fleet starts with ``least`` instances.  At the end of an alarm's period
+    its signal is added, within ``least`` and ``most``, unless the last change
+    is less than ``cooldown`` seconds ago.  Whether an alarm acts depends on
+    all before it, so a task goes through a fleet's alarms in order: at most
+    one a minute, however many instances report.
+    """
+
+    def replay(fleet: pd.DataFrame) -> pd.DataFrame:
+        instances, changes = least, []
+        for row in fleet.sort_values("ended").itertuples():
+            size = min(most, max(least, instances + row.signal))
+            if size != instances and (not changes or row.ended - changes[-1][1] >= cooldown):
+                instances = size
+                changes.append((row.fleet, row.ended, row.alarm, size))
+        return pd.DataFrame(changes, columns=["fleet", "ended", "alarm", "instances"])
+
+    ended = alarms.select("fleet", "alarm", "signal", (F.unix_seconds("period_start") + 60).alias("ended"))
+    changes = ended.groupBy("fleet").applyInPandas(replay, "fleet string, ended bigint, alarm string, instances int")
+    return changes.select("fleet", F.timestamp_seconds("ended").alias("changed_at"), "alarm", "instances")
+
+
+def autoscaling_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each fleet would have grown or shrunk by its CPU alarms."""
+    return replay_scaling(cpu_threshold_alarms(spark, base_dir))
+
+
 def health_states(checks: DataFrame, bucket: str = "hour", seeds: DataFrame | None = None) -> DataFrame:
     """``(instance_id, ts, state)`` after every status check in ``checks``.
 

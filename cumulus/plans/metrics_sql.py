@@ -32,6 +32,19 @@ UNION ALL
 SELECT fleet, period_start, 'low' AS alarm, -2 AS signal, avg_cpu FROM runs WHERE n_low = 2
 """
 
+AUTOSCALING_REPLAY_SQL = r"""
+WITH RECURSIVE alarms AS (
+    SELECT fleet, period_start + INTERVAL 1 MINUTE AS ended, alarm FROM (""" + CPU_THRESHOLD_ALARMS_SQL + r""")
+), changes AS (
+    SELECT DISTINCT fleet, TIMESTAMPTZ '1970-01-01 00:00:00+00' AS changed_at, 'low' AS alarm, 3 AS instances FROM alarms
+    UNION ALL
+    SELECT a.fleet, min(a.ended), a.alarm, 8 - c.instances
+    FROM changes c JOIN alarms a ON a.fleet = c.fleet AND a.alarm <> c.alarm AND a.ended >= c.changed_at + INTERVAL 3 MINUTE
+    GROUP BY a.fleet, a.alarm, c.instances
+)
+SELECT * FROM changes WHERE changed_at > TIMESTAMPTZ '1970-01-01 00:00:00+00'
+"""
+
 INSTANCE_HEALTH_STATE_SQL = _CLEAN + r""", checks AS (
     SELECT instance_id, ts, value = 0 AS pass,
            lag(value = 0, 1) OVER w AS p1, lag(value = 0, 2) OVER w AS p2, lag(value = 0, 3) OVER w AS p3,
