@@ -41,7 +41,7 @@ PUBLIC_WORDS = ("isbn", "issn", "doi", "commit", "sha", "md5", "version", "page"
 _SAYS = r"[\"']?[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?"
 ANNOUNCED = (
     r"(?<=[=:\x20\t\"'])(?<=[=:][\x20\t]{0,3}[\"']?)(?<=(?i:" + "|".join(PRIVATE_WORDS) + ")" + _SAYS + ")"
-    r"(?:(?<=\")[^\"\r\n]{4,100}(?=\")|(?<=')[^'\r\n]{4,100}(?=')|[^\s\"'<>,;]{3,}[^\s\"'<>,;.)])"
+    r"(?:(?<=\")[^\"\r\n]{4,}+(?=\")|(?<=')[^'\r\n]{4,}+(?=')|[^\s\"'<>,;]{3,}[^\s\"'<>,;.)])"
 )
 
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -56,13 +56,15 @@ def test_short_secrets_and_bracketed_area_codes_are_found(spark):
     rng = random.Random(10)
     prose = lambda: " ".join(rng.choice(["the", "key", "of", "2024,", "reading", "(see", "page", "12)"]) for _ in range(20))
     # passwords and phone numbers are made up
+    phrase = " ".join(["c0rrect horse battery staple"] * 6)
     hidden = [
+        (f'passwd="{phrase}"', phrase, "code"),
         ('password = "Tr0ub4dor3"', "Tr0ub4dor3", "code"), ("pwd: hunter2.", "hunter2", "code"), ("PASSWORD='two w0rds, one'", "two w0rds, one", "code"),
         ("call (555) 123-4567 today", "(555) 123-4567", "number"), ("phone: (030) 1234 567, ext.", "(030) 1234 567", "number"), (SECRET, SECRET[9:-1], "code"), ("", None, None),
     ]
-    rows = [(i, f"{prose()} {hidden[i % 7][0]} {prose()}") for i in range(350)]
+    rows = [(i, f"{prose()} {hidden[i % 8][0]} {prose()}") for i in range(400)]
     for r in find_personal_data(documents(spark, rows)).collect():
-        _, value, kind = hidden[r.doc_id % 7]
+        _, value, kind = hidden[r.doc_id % 8]
         assert [(s.kind, s.value) for s in r.spans] == ([(kind, value)] if value else [])
         assert all(rows[r.doc_id][1][s.start : s.end] == s.value for s in r.spans)
 
