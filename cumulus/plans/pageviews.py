@@ -110,6 +110,18 @@ TYPED_COLUMNS = ["log_file", "day", "project", "title", "views", "bytes"]
 QUARANTINE_COLUMNS = ["log_file", "line", "reason"]
 
 
+def sorted_out(page_log: DataFrame) -> DataFrame:
+    """Parsed lines with their ``status``: ``typed`` ones have the typed columns, ``quarantine`` ones ``line`` and ``reason``."""
+    checked = with_reject_reason(parsed_log(page_log))
+    ok = F.col("reason").isNull()
+    return checked.select(
+        F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("status"),
+        "log_file",
+        *[F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS if c != "log_file"],
+        *[F.when(~ok, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS if c != "log_file"],
+    )
+
+
 def write_parsed_log(page_log: DataFrame, out: str) -> DataFrame:
     """Parse raw lines into typed rows and quarantined lines, written as one table in one pass.
 
@@ -118,14 +130,7 @@ def write_parsed_log(page_log: DataFrame, out: str) -> DataFrame:
     one side.  Returns the typed side as written; ``page_log_quarantine``
     reads the other.
     """
-    checked = with_reject_reason(parsed_log(page_log))
-    ok = F.col("reason").isNull()
-    rows = checked.select(
-        F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("status"),
-        "log_file",
-        *[F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS if c != "log_file"],
-        *[F.when(~ok, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS if c != "log_file"],
-    )
+    rows = sorted_out(page_log)
     writers.write_partitioned(rows, out, "status", "day")
     stored = page_log.sparkSession.read.schema(rows.schema).parquet(out)
     return stored.where(F.col("status") == "typed").select(*TYPED_COLUMNS)

@@ -15,33 +15,29 @@ def stream_page_log_parse(
 ) -> DataFrame:
     """Parse page-log lines as they arrive into a typed table partitioned by day and a quarantine table.
 
-    Each micro-batch is parsed once and written to both tables under its own
-    ``batch`` folders, below the day for typed rows, with dynamic partition
+    Each micro-batch is parsed and written in one pass, which keeps no parsed
+    rows in memory, into the ``status`` folders of both tables.  Below these
+    and the day it has its own ``batch`` folders, with dynamic partition
     overwrite.  So a micro-batch replayed after a restart replaces exactly
     what it wrote before: nothing is lost or duplicated.  Returns the typed table.
     """
     out = job_folder(spark, "stream_page_log_parse", out_dir)
-    typed_path, quarantine_path = f"{out}/typed", f"{out}/quarantine"
     lines = read_stream(spark, base_dir, "page_log", max_files_per_trigger)
-    checked = pageviews.with_reject_reason(pageviews.parsed_log(lines))
-    typed_cols = ["log_file", "day", "project", "title", "views", "bytes"]
+    rows = pageviews.sorted_out(lines)
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch", F.lit(batch_id)).persist()
-        typed = batch.where(F.col("reason").isNull()).select(*typed_cols, "batch")
-        quarantine = batch.where(F.col("reason").isNotNull()).select("log_file", "line", "reason", "batch")
-        for frame, path, parts in ((typed, typed_path, ["day", "batch"]), (quarantine, quarantine_path, ["batch"])):
-            frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-        batch.unpersist()
+        parts = batch.withColumn("batch", F.lit(batch_id)).write.partitionBy("status", "day", "batch")
+        parts.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out}/lines")
 
-    run_available(checked.writeStream.foreachBatch(write_both), f"{out}/_checkpoints/parse")
-    schema = "log_file string, day date, project string, title string, views bigint, bytes bigint"
-    return read_table_or_empty(spark, typed_path, schema).select(*typed_cols)
+    run_available(rows.writeStream.foreachBatch(write_both), f"{out}/_checkpoints/parse")
+    schema = "status string, log_file string, day date, project string, title string, views bigint, bytes bigint"
+    return read_table_or_empty(spark, f"{out}/lines", schema).where("status = 'typed'").select(*pageviews.TYPED_COLUMNS)
 
 
 def stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected lines written by ``stream_page_log_parse`` into ``out_dir``."""
-    return read_table_or_empty(spark, f"{out_dir}/quarantine", "log_file string, line string, reason string")
+    stored = read_table_or_empty(spark, f"{out_dir}/lines", "status string, log_file string, line string, reason string")
+    return stored.where("status = 'quarantine'").select(*pageviews.QUARANTINE_COLUMNS)
 
 
 def stream_daily_article_views(
