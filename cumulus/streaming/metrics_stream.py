stream_period_stats: store readings and periods by day, not by hour

Symptom: stream_period_stats used 7034 task seconds and 3167 JVM CPU seconds per GB, most of them outside its sums.
Evidence: each task wrote a file for every hour it held, about 2,700 small files for 370,000 readings; writing them and reading them back (687 tasks) were the slowest stages.
Fix: the tables are partitioned by day, and each day's rows are gathered before they are written. Only the hours that a micro-batch touches are still counted anew. A job that was begun with the hourly folders can't be resumed and has to start in a new out_dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1463 -> 290 s, shuffle 0.44 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.33 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 211 -> 134 MB; at 6 GB of input CPU 1592 -> 586 s, shuffle 2.25 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.95 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 437 -> 537 MB; with hot keys, at 1 GB of input CPU 1328 -> 345 s, shuffle 0.44 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.33 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 211 -> 134 MB.

@@ -1,6 +1,6 @@
 """Metric rollups, alarms and health states maintained on the metric stream.
 
-Readings are stored by hour, with one row per (instance_id, metric, ts), so a
+Readings are stored by day, with one row per (instance_id, metric, ts), so a
 copy counts once whenever it arrives.  Each micro-batch then counts the
 periods that it touches anew from the stored readings of their hours.  Late
 rows are added to their own period, whatever their arrival order, and the
@@ -27,6 +27,11 @@ def _hour(ts: str) -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / 3600)
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Gather each day's rows in few tasks, so that late readings of many days don't make each task write a file for each of them."""
+    return rows.hint("rebalance", "day")
+
+
 def _kept_totals(
     spark: SparkSession, base_dir: str, out: str, metric: str | None, keys: dict[str, str], totals: dict[str, tuple[str, Column]],
     max_files_per_trigger: int | None, after: Callable[[StreamTable, int], None] | None = None,
@@ -40,20 +45,21 @@ def _kept_totals(
     if metric is not None:
         rows = rows.where(F.col("metric") == F.lit(metric))
     readings = StreamTable(
-        spark, f"{out}/readings", "metric string, fleet string, instance_id string, ts timestamp, value double, hour bigint", ("instance_id", "metric", "ts"), "hour"
+        spark, f"{out}/readings", "metric string, fleet string, instance_id string, ts timestamp, value double, hour bigint, day bigint", ("instance_id", "metric", "ts"), "day"
     )
-    types = {**keys, "period_start": "timestamp", **{name: kind for name, (kind, _) in totals.items()}, "hour": "bigint"}
-    by = [*keys, "period_start", "hour"]
-    periods = StreamTable(spark, f"{out}/periods", ", ".join(f"{name} {kind}" for name, kind in types.items()), (*keys, "period_start"), "hour")
+    types = {**keys, "period_start": "timestamp", **{name: kind for name, (kind, _) in totals.items()}, "day": "bigint"}
+    by = [*keys, "period_start", "day"]
+    periods = StreamTable(spark, f"{out}/periods", ", ".join(f"{name} {kind}" for name, kind in types.items()), (*keys, "period_start"), "day")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("value IS NOT NULL").dropDuplicates(["instance_id", "metric", "ts"]).withColumn("hour", _hour("ts")).persist()
-        readings.add(new, batch_id)
-        touched = new.select(*keys, metrics.period_start().alias("period_start"), "hour").distinct()
-        hours = [r[0] for r in new.select("hour").distinct().collect()]
-        stored = readings.rows(F.col("hour").isin(hours)).withColumn("period_start", metrics.period_start())
+        new = batch.where("value IS NOT NULL").dropDuplicates(["instance_id", "metric", "ts"]).withColumn("hour", _hour("ts"))
+        new = new.withColumn("day", F.floor(F.col("hour") / 24)).persist()
+        readings.add(_by_day(new), batch_id)
+        touched = new.select(*keys, metrics.period_start().alias("period_start"), "day").distinct()
+        hours = new.select("day", "hour").distinct().collect()
+        stored = readings.rows(F.col("day").isin({r.day for r in hours}) & F.col("hour").isin({r.hour for r in hours})).withColumn("period_start", metrics.period_start())
         counted = stored.join(touched, by, "left_semi").groupBy(*by).agg(*[total.alias(name) for name, (_, total) in totals.items()])
-        periods.add(counted, batch_id)
+        periods.add(_by_day(counted), batch_id)
         if after:
             after(periods, batch_id)
         new.unpersist()
@@ -68,7 +74,7 @@ def stream_period_stats(spark: SparkSession, base_dir: str, out_dir: str | None
     out = job_folder(spark, "stream_period_stats", out_dir)
     totals = {"readings": ("bigint", F.count(F.lit(1))), "total": ("double", F.sum("value"))}
     stored = _kept_totals(spark, base_dir, out, None, {"metric": "string", "fleet": "string"}, totals, max_files_per_trigger).rows()
-    return stored.drop("hour").withColumn("average", F.col("total") / F.col("readings"))
+    return stored.drop("day").withColumn("average", F.col("total") / F.col("readings"))
 
 
 def stream_fleet_throughput(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -110,7 +116,7 @@ def stream_cpu_alarms(spark: SparkSession, base_dir: str, out_dir: str | None =
         """Alarms of the periods from ``start`` on and before ``end``."""
         when = F.col("period_start")
         within = F.lit(True) if end is None else when < F.lit(end)
-        read = within if start is None else within & (when >= F.lit(start - run)) & (F.col("hour") >= int((start - run).timestamp()) // 3600)
+        read = within if start is None else within & (when >= F.lit(start - run)) & (F.col("day") >= int((start - run).timestamp()) // 86400)
         found = metrics.threshold_alarms(periods.rows(read).select("fleet", "period_start", (F.col("total") / F.col("readings")).alias("avg_cpu")))
         return found if start is None else found.where(when >= F.lit(start))
 

@@ -136,3 +136,13 @@ def test_alarms_are_written_once_when_their_periods_are_final(spark, scratch):
     # minute 6 came too late for an alarm; the late zero makes a low average, but of one minute only
     assert written[2] == high(1, 2, 3, 4, 5)
     assert [(r.alarm, r.avg_cpu) for r in shown if r.alarm == "low"] == [("low", 50.0)] * 3
+
+
+def test_readings_of_many_hours_are_stored_in_one_file_a_day(spark, scratch):
+    start = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
+    rows = [("CPUUtilization", "web", f"i{i}", start + dt.timedelta(hours=h), 50.0) for i in range(20) for h in range(72)]
+    base, out = os.path.join(scratch, "data"), os.path.join(scratch, "job")
+    spark.createDataFrame(rows, SCHEMAS["server_metrics"]).write.parquet(os.path.join(base, "server_metrics.parquet"))
+    assert metrics_stream.stream_period_stats(spark, base, out_dir=out).count() == 72
+    for table in ("readings", "periods"):
+        assert len(spark.read.parquet(os.path.join(out, table)).inputFiles()) == 3
