stream_fleet_throughput: count a micro-batch's periods without reading it back

Symptom: stream_fleet_throughput still used 714 task seconds and 534 JVM CPU seconds per GB once its tables were stored by day.
Evidence: each micro-batch wrote its readings, read them back from disk, shuffled them by key again, and joined them with a list of touched periods; the read and its shuffle were the slowest stage.
Fix: the new readings are counted from memory together with the earlier stored ones of the same hours. Each reading carries the number of the micro-batch that brought it, which marks the touched periods, so the join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1313 -> 286 s, shuffle 0.26 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.16 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 222 -> 72 MB; at 6 GB of input CPU 1452 -> 474 s, shuffle 1.33 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.93 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 1029 -> 278 s, shuffle 0.26 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 222 -> 72 MB.

@@ -45,7 +45,7 @@ def _kept_totals(
     if metric is not None:
         rows = rows.where(F.col("metric") == F.lit(metric))
     readings = StreamTable(
-        spark, f"{out}/readings", "metric string, fleet string, instance_id string, ts timestamp, value double, hour bigint, day bigint", ("instance_id", "metric", "ts"), "day"
+        spark, f"{out}/readings", "metric string, fleet string, instance_id string, ts timestamp, value double, arrived bigint, hour bigint, day bigint", ("instance_id", "metric", "ts"), "day"
     )
     types = {**keys, "period_start": "timestamp", **{name: kind for name, (kind, _) in totals.items()}, "day": "bigint"}
     by = [*keys, "period_start", "day"]
@@ -53,13 +53,13 @@ def _kept_totals(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         new = batch.where("value IS NOT NULL").dropDuplicates(["instance_id", "metric", "ts"]).withColumn("hour", _hour("ts"))
-        new = new.withColumn("day", F.floor(F.col("hour") / 24)).persist()
-        readings.add(_by_day(new), batch_id)
-        touched = new.select(*keys, metrics.period_start().alias("period_start"), "day").distinct()
+        new = new.withColumns({"day": F.floor(F.col("hour") / 24), "arrived": F.lit(batch_id).cast("bigint")}).persist()
         hours = new.select("day", "hour").distinct().collect()
-        stored = readings.rows(F.col("day").isin({r.day for r in hours}) & F.col("hour").isin({r.hour for r in hours})).withColumn("period_start", metrics.period_start())
-        counted = stored.join(touched, by, "left_semi").groupBy(*by).agg(*[total.alias(name) for name, (_, total) in totals.items()])
-        periods.add(_by_day(counted), batch_id)
+        same_hours = F.col("day").isin({r.day for r in hours}) & F.col("hour").isin({r.hour for r in hours})
+        stored = readings.rows(same_hours, before=batch_id, adding=new).withColumn("period_start", metrics.period_start())
+        readings.add(_by_day(new), batch_id)
+        counted = stored.dropna(subset=by).groupBy(*by).agg(*[total.alias(name) for name, (_, total) in totals.items()], F.max("arrived").alias("arrived"))
+        periods.add(_by_day(counted.where(F.col("arrived") == batch_id)), batch_id)
         if after:
             after(periods, batch_id)
         new.unpersist()

@@ -46,7 +46,7 @@ class StreamTable:
         try:
             stored = self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException:  # nothing was written yet
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # the limit tells the planner that there are no rows
         if last_batch is not None:
             stored = stored.where(F.col("batch") <= last_batch)
         start = stored.where("whole").agg(F.max("batch")).first()[0]
@@ -62,10 +62,15 @@ class StreamTable:
         """Store the rows that the table has before the first micro-batch."""
         self._write(rows.select(*self._columns()), "whole=true/batch=-1")
 
-    def rows(self, where: Column | None = None, before: int | None = None) -> DataFrame:
-        """The newest row of each key, among the rows that match ``where`` and, if given, were stored ``before`` a micro-batch."""
+    def rows(self, where: Column | None = None, before: int | None = None, adding: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key, among the rows that match ``where`` and, if given, were stored ``before`` a micro-batch.
+
+        ``adding`` are rows of that micro-batch itself, which count as stored
+        without being read back.
+        """
         stored = self._stored(None if before is None else before - 1)
-        return self._newest(stored if where is None else stored.where(where))
+        stored = stored if where is None else stored.where(where)
+        return self._newest(stored if adding is None else stored.unionByName(self._in_batch(adding, before)))
 
     def batch(self, number: int) -> DataFrame:
         """The rows that one micro-batch added."""
@@ -76,13 +81,16 @@ class StreamTable:
         last = self._stored(None).agg(F.max("batch")).first()[0]
         return 0 if last is None else last + 1
 
+    def _in_batch(self, updates: DataFrame, batch: int) -> DataFrame:
+        """``updates`` as they are read after a micro-batch has stored them."""
+        return updates.select(*self._columns(), F.lit(False).alias("whole"), F.lit(batch).cast("bigint").alias("batch"))
+
     def add(self, updates: DataFrame, batch: int) -> None:
         """Store the rows of a micro-batch."""
         updates = updates.select(*self._columns())
         self._write(updates, f"whole=false/batch={batch}")
         if batch % MERGE_EVERY == MERGE_EVERY - 1:
-            new = updates.withColumns({"whole": F.lit(False), "batch": F.lit(batch).cast("bigint")})
-            self._write(self._newest(self._stored(batch - 1).unionByName(new)), f"whole=true/batch={batch}")
+            self._write(self._newest(self._stored(batch - 1).unionByName(self._in_batch(updates, batch))), f"whole=true/batch={batch}")
 
     def add_batches(self, updates: DataFrame, number: Column) -> None:
         """Store rows of several batches at once, in place of all that the table had."""

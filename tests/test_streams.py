@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.plans import changelog, lookups, metrics, pageviews
 from cumulus.streaming import changelog_stream, metrics_stream, pageviews_stream, requests_stream, sinks
@@ -52,8 +53,6 @@ def _rows(df):
 
 
 def _period_stats_batch(spark, base):
-    from pyspark.sql import functions as F
-
     clean = metrics.readings(spark, base)
     return clean.groupBy("metric", "fleet", metrics.period_start().alias("period_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"), F.avg("value").alias("average")
@@ -146,3 +145,32 @@ def test_readings_of_many_hours_are_stored_in_one_file_a_day(spark, scratch):
     assert metrics_stream.stream_period_stats(spark, base, out_dir=out).count() == 72
     for table in ("readings", "periods"):
         assert len(spark.read.parquet(os.path.join(out, table)).inputFiles()) == 3
+
+
+def test_readings_without_a_name_or_time_over_two_batches(spark, scratch):
+    """No metric, fleet or time: in no period.  No instance: counted, and a later copy replaces it like any other."""
+    at = dt.datetime(2024, 11, 1, 10, tzinfo=dt.timezone.utc)
+    rps = "RequestsPerSecond"
+    first = [(None, "web", "i1", at, 1.0), (rps, None, "i2", at, 1.0), (rps, "web", "i3", None, 1.0), (rps, "web", None, at, 5.0), (rps, "web", "i4", at, None), (rps, "web", "i5", at, 7.0)]
+    second = [(rps, "web", None, at, 5.0), (rps, "web", "i6", at, 2.0), (rps, None, "i2", at, 1.0)]
+    base = os.path.join(scratch, "data")
+    stats, throughput = os.path.join(scratch, "stats"), os.path.join(scratch, "throughput")
+    for rows, counts, rates in ((first, (2, 12.0), (7.0, 1)), (second, (3, 14.0), (9.0, 2))):
+        spark.createDataFrame(rows, SCHEMAS["server_metrics"]).coalesce(1).write.mode("append").parquet(os.path.join(base, "server_metrics.parquet"))
+        found = metrics_stream.stream_period_stats(spark, base, out_dir=stats)
+        assert [(r.metric, r.fleet, r.readings, r.total) for r in found.collect()] == [(rps, "web", *counts)]
+        found = metrics_stream.stream_fleet_throughput(spark, base, out_dir=throughput)
+        assert [(r.fleet, r.total_rps, r.instances) for r in found.collect()] == [("web", *rates)]
+
+
+def test_rows_of_a_batch_count_before_they_are_stored(spark, scratch):
+    table = sinks.StreamTable(spark, os.path.join(scratch, "values"), "k string, v bigint", ("k",))
+    new = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v bigint").repartition("k")
+    first = table.rows(before=0, adding=new)
+    assert _rows(first) == [("a", 1), ("b", 1)]
+    # nothing is stored yet, so the rows are taken as they are dealt out
+    assert first._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+    table.add(new, 0)
+    newer = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v bigint")
+    assert _rows(table.rows(before=1, adding=newer)) == [("a", 1), ("b", 2), ("c", 2)]
+    assert _rows(table.rows(F.col("v") > 1, before=1, adding=newer)) == [("b", 2), ("c", 2)]
