stream_cpu_alarms: store the alarm progress without Python workers

Symptom: stream_cpu_alarms used 5127 task seconds, 2289 JVM CPU seconds and 16 Python seconds per GB; the two previous commits, which also serve this query, left 614, 454 and 9.
Evidence: the job has no Python logic, but each micro-batch stored its one progress row from a Python list, for which Spark starts Python workers on the executors.
Fix: the progress row is built of literals. The notes now hold the figures of all three metric streams.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1319 -> 288 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.15 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 173 -> 68 MB; at 6 GB of input CPU 1368 -> 391 s, shuffle 0.70 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.87 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 185 -> 268 MB; with hot keys, at 1 GB of input CPU 1216 -> 255 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.15 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 206 -> 68 MB.

@@ -133,7 +133,9 @@ def stream_cpu_alarms(spark: SparkSession, base_dir: str, out_dir: str | None =
         until = final if newest is None else max(newest - delay, final or newest - delay)
         if until is not None:
             alarms.add(between(periods, final, until), batch_id)
-        progress.add(spark.createDataFrame([("alarms", newest, until)], "job string, newest timestamp, final timestamp"), batch_id)
+        # built of literals, as a row from Python would start Python workers for each micro-batch
+        row = {"job": F.lit("alarms"), "newest": F.lit(newest).cast("timestamp"), "final": F.lit(until).cast("timestamp")}
+        progress.add(spark.range(0, 1, numPartitions=1).withColumns(row), batch_id)
 
     totals = {"total": ("double", F.sum("value")), "readings": ("bigint", F.count(F.lit(1)))}
     periods = _kept_totals(spark, base_dir, out, metrics.CPU, {"fleet": "string"}, totals, max_files_per_trigger, send)

@@ -174,3 +174,20 @@ def test_rows_of_a_batch_count_before_they_are_stored(spark, scratch):
     newer = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v bigint")
     assert _rows(table.rows(before=1, adding=newer)) == [("a", 1), ("b", 2), ("c", 2)]
     assert _rows(table.rows(F.col("v") > 1, before=1, adding=newer)) == [("b", 2), ("c", 2)]
+
+
+def test_alarm_progress_is_stored_without_python_workers(spark, scratch, monkeypatch):
+    plans, add = [], sinks.StreamTable.add
+
+    def noted(table, updates, batch):
+        if table.path.endswith("/progress"):
+            plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        add(table, updates, batch)
+
+    monkeypatch.setattr(sinks.StreamTable, "add", noted)
+    rows = [("CPUUtilization", "web", "i1", dt.datetime(2024, 11, 1, 10, tzinfo=dt.timezone.utc), 95.0)]
+    base = os.path.join(scratch, "data")
+    spark.createDataFrame(rows, SCHEMAS["server_metrics"]).write.parquet(os.path.join(base, "server_metrics.parquet"))
+    metrics_stream.stream_cpu_alarms(spark, base, out_dir=os.path.join(scratch, "job"))
+    # rows that come from Python are planned as an existing RDD
+    assert len(plans) == 1 and "ExistingRDD" not in plans[0]
